@@ -11,13 +11,18 @@ text after an object and returns the first of two equal keys. The shared
 valid object and picks the last occurrence of each key by position.
 """
 
-# Parsed lines, one row per (log, seq): the common start of every query below.
-AD_EVENTS_CTE = r"""
+# Both raw logs as one input.
+RAW_LINES_CTE = r"""
 raw_lines AS (
     SELECT 'impression_log' AS log, seq, log_file, ingested_at, line FROM impression_log
     UNION ALL
     SELECT 'click_log' AS log, seq, log_file, ingested_at, line FROM click_log
 ),
+"""
+
+# Parsed lines, one row per (log, seq), from a ``raw_lines`` relation, then
+# the attribution and the placement report.
+EVENTS_FROM_RAW_CTE = r"""
 distinct_lines AS (
     SELECT DISTINCT log, seq, log_file, ingested_at, line FROM raw_lines
 ),
@@ -97,6 +102,9 @@ report AS (
 )
 """
 
+# Parsed lines, one row per (log, seq): the common start of every query below.
+AD_EVENTS_CTE = RAW_LINES_CTE + EVENTS_FROM_RAW_CTE
+
 _WITH = "WITH " + AD_EVENTS_CTE
 
 LOG_PAYLOADS_SQL = _WITH + "SELECT log, seq, payload FROM events"
@@ -264,3 +272,16 @@ AD_LOG_LOAD_SQL = (
 )
 
 ATTRIBUTION_EXPORT_SQL = CLICK_ATTRIBUTION_SQL
+
+LOG_LINE_OFFSETS_SQL = (
+    "WITH " + RAW_LINES_CTE
+    + "distinct_lines AS (SELECT DISTINCT log, seq, log_file, line FROM raw_lines), "
+    "based AS (SELECT log_file, seq, line, coalesce(sum(strlen(line) + 1) OVER (PARTITION BY log_file ORDER BY seq "
+    "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS base FROM distinct_lines), "
+    "pieces AS (SELECT log_file, seq, base, p.piece, p.k FROM based, LATERAL ("
+    "SELECT unnest(regexp_extract_all(line || chr(10), '[^\\r\\n]*(?:\\r\\n|\\r|\\n)|[^\\r\\n]+')) AS piece, "
+    "generate_subscripts(regexp_extract_all(line || chr(10), '[^\\r\\n]*(?:\\r\\n|\\r|\\n)|[^\\r\\n]+'), 1) AS k) p) "
+    "SELECT log_file, (base + coalesce(sum(strlen(piece)) OVER (PARTITION BY log_file, seq ORDER BY k "
+    "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0))::BIGINT AS byte_offset, "
+    "regexp_replace(piece, '(\\r\\n|\\r|\\n)$', '') AS line FROM pieces ORDER BY log_file, byte_offset"
+)
