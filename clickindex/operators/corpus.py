@@ -20,20 +20,7 @@ from pyspark.sql import functions as F
 
 from clickindex.functions.text import base_name, is_readable_path, tokens
 from clickindex.operators import layout
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster when its scan yields fewer partitions than cores.
-
-    A small Parquet file with a single row group is read by one task; text
-    work on it would then run on one core. Large inputs already have more
-    scan partitions than cores and are left as they are.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+from clickindex.sources.tables import spread
 
 
 def readable_files(files: DataFrame) -> DataFrame:

@@ -26,14 +26,28 @@ def tag_log(df: DataFrame, log: str) -> DataFrame:
     return df.select(F.lit(log).alias("log"), "seq", "log_file", "ingested_at", "line")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster when its scan yields fewer partitions than cores.
+
+    A small Parquet file with a single row group is read by one task, and any
+    per-row work on it would then run on one core. Large inputs already have
+    more scan partitions than cores and are left as they are, so this never
+    adds a shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_ad_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both raw logs as one input: ``log, seq, log_file, ingested_at, line``.
 
     Either log may hold either kind of event, so they are read as one
     ``UNION ALL``; ``log`` keeps the two ``seq`` spaces apart.
     """
-    return tag_log(read_table(spark, tables_dir, IMPRESSION_LOG), IMPRESSION_LOG).unionByName(
-        tag_log(read_table(spark, tables_dir, CLICK_LOG), CLICK_LOG)
+    return spread(tag_log(read_table(spark, tables_dir, IMPRESSION_LOG), IMPRESSION_LOG)).unionByName(
+        spread(tag_log(read_table(spark, tables_dir, CLICK_LOG), CLICK_LOG))
     )
 
 
