@@ -88,13 +88,16 @@ def fit_beta_binomial(hist: DataFrame, max_steps: int = 200) -> tuple[float, flo
 
     ``hist`` is ``k, n, c``: c placements with k successes in n trials. Newton
     steps are taken in (ln alpha, ln beta) with backtracking; the search stops
-    when a step changes both parameters by less than a relative 1e-10. If the
-    prior strength alpha + beta keeps growing, the likelihood has no finite
-    maximiser (the data is no more spread than a binomial) and None is returned.
+    when a step changes both parameters by less than a relative 1e-10. When
+    the data is no more spread than a binomial (see ``_overdispersion``), or
+    the search runs off to alpha + beta at 0 or infinity, there is no finite
+    maximiser and None is returned.
     """
     totals = hist.agg(F.sum(F.col("c") * F.col("k")), F.sum(F.col("c") * F.col("n")), F.sum("c")).first()
     if not totals[2] or totals[0] in (0, None) or totals[0] == totals[1]:
         return None
+    if _overdispersion(hist, totals[0] / totals[1]) <= 0:
+        return None
     u, v = 0.0, 0.0
     ll, ga, gb, haa, hbb, hab = _objective(hist, 1.0, 1.0)
     for _ in range(max_steps):
@@ -122,9 +125,25 @@ def fit_beta_binomial(hist: DataFrame, max_steps: int = 200) -> tuple[float, flo
             return None
         if abs(step * du) < 1e-10 and abs(step * dv) < 1e-10:
             break
+    if math.exp(u) + math.exp(v) < 1e-9:
+        return None
     return math.exp(u), math.exp(v)
 
 
+def _overdispersion(hist: DataFrame, p: float) -> float:
+    """Slope of the likelihood toward a finite prior, at infinite strength and rate p.
+
+    With theta = 1 / (alpha + beta), the log-likelihood's derivative in theta
+    at theta = 0 is proportional to the sum of
+    c * (k(k-1)/p + (n-k)(n-k-1)/(1-p) - n(n-1)). When it is not positive the
+    data is no more spread than a binomial and the likelihood has no finite
+    maximiser.
+    """
+    k, n, c = F.col("k").cast("double"), F.col("n").cast("double"), F.col("c").cast("double")
+    term = c * (k * (k - 1) / F.lit(p) + (n - k) * (n - k - 1) / F.lit(1 - p) - n * (n - 1))
+    return float(hist.agg(F.sum(term)).first()[0])
+
+
 def click_model_pipeline(reg: float = 0.01) -> Pipeline:
     """Referrer, ad and hour of day -> probability of a click (logistic regression)."""
     return Pipeline(
@@ -146,11 +165,15 @@ def cluster_documents(doc_tokens: DataFrame, k: int, seed: int = 7, top_terms: i
     cv_model = cv.fit(doc_tokens)
     tf = cv_model.transform(doc_tokens)
     idf = IDF(inputCol="tf", outputCol="tfidf").fit(tf)
-    vec = Normalizer(inputCol="tfidf", outputCol="features").transform(idf.transform(tf))
+    # A small constant dimension gives files without any distinguishing term
+    # a direction of their own, since cosine distance needs non-zero vectors.
+    weighted = idf.transform(tf).withColumn("_bias", F.lit(1e-3))
+    joined = VectorAssembler(inputCols=["tfidf", "_bias"], outputCol="_v").transform(weighted)
+    vec = Normalizer(inputCol="_v", outputCol="features").transform(joined)
     model = KMeans(k=k, seed=seed, distanceMeasure="cosine", featuresCol="features", predictionCol="cluster").fit(vec)
     vocab = cv_model.vocabulary
     terms = []
     for centre in model.clusterCenters():
-        order = np.argsort(-centre, kind="stable")[:top_terms]
-        terms.append([vocab[i] for i in order if centre[i] > 0])
+        order = np.argsort(-centre[: len(vocab)], kind="stable")[:top_terms]
+        terms.append([vocab[i] for i in order if i < len(vocab) and centre[i] > 0])
     return model.transform(vec).select("path", "cluster"), terms
