@@ -17,6 +17,15 @@ def _paths(paths: tuple[str, ...]) -> list[str]:
     return list(paths)
 
 
+def _each(read, paths: tuple[str, ...]) -> DataFrame:
+    """Read every path on its own and stack the results, so a path given twice counts twice."""
+    frames = [read(p) for p in _paths(paths)]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
 def decoded_file_name(encoded: Column) -> Column:
     """The file name as stored: ``_metadata.file_name`` is URL-encoded."""
     return F.url_decode(F.regexp_replace(encoded, r"\+", "%2B"))
@@ -24,17 +33,19 @@ def decoded_file_name(encoded: Column) -> Column:
 
 def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
     """One row per line: ``line``. A path given twice is read twice."""
-    return spark.read.text(_paths(paths), recursiveFileLookup=True).select(F.col("value").alias("line"))
+    return _each(lambda p: spark.read.text(p, recursiveFileLookup=True), paths).select(F.col("value").alias("line"))
 
 
 def read_corpus(spark: SparkSession, *paths: str) -> DataFrame:
     """One row per line with its file: ``path, file_name, line``."""
-    df = spark.read.text(_paths(paths), recursiveFileLookup=True)
-    return df.select(
-        decoded_file_name(F.col("_metadata.file_path")).alias("path"),
-        decoded_file_name(F.col("_metadata.file_name")).alias("file_name"),
-        F.col("value").alias("line"),
-    )
+    def one(p: str) -> DataFrame:
+        return spark.read.text(p, recursiveFileLookup=True).select(
+            decoded_file_name(F.col("_metadata.file_path")).alias("path"),
+            decoded_file_name(F.col("_metadata.file_name")).alias("file_name"),
+            F.col("value").alias("line"),
+        )
+
+    return _each(one, paths)
 
 
 def read_whole_files(spark: SparkSession, *paths: str) -> DataFrame:
@@ -42,8 +53,12 @@ def read_whole_files(spark: SparkSession, *paths: str) -> DataFrame:
 
     Each file is one row, so a file must fit in a single value (under 2 GB).
     """
-    df = spark.read.text(_paths(paths), wholetext=True, recursiveFileLookup=True)
-    return df.select(decoded_file_name(F.col("_metadata.file_path")).alias("path"), F.col("value").alias("content"))
+    def one(p: str) -> DataFrame:
+        return spark.read.text(p, wholetext=True, recursiveFileLookup=True).select(
+            decoded_file_name(F.col("_metadata.file_path")).alias("path"), F.col("value").alias("content")
+        )
+
+    return _each(one, paths)
 
 
 def read_log_lines(spark: SparkSession, log: str, *paths: str) -> DataFrame:
