@@ -43,6 +43,23 @@ EVENT_COLUMNS = [
 ]
 
 
+def union_logs(*logs: DataFrame) -> DataFrame:
+    """All raw lines of several inputs as one (``UNION ALL``); either may hold either kind."""
+    out = logs[0]
+    for df in logs[1:]:
+        out = out.unionByName(df)
+    return out
+
+
+def classify_ad_events(parsed: DataFrame) -> DataFrame:
+    """Mark each parsed line as impression or click and drop its payload.
+
+    A payload containing the text ``referrer`` anywhere is an impression;
+    everything else, malformed lines included, is a click.
+    """
+    return parsed.withColumn("is_impression", is_impression("payload")).drop("payload")
+
+
 def log_payloads(lines: DataFrame) -> DataFrame:
     """Raw lines with ``payload``: the part of the line a JSON reader gets."""
     return lines.withColumn("payload", strip_log_prefix("line"))

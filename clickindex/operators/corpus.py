@@ -18,7 +18,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickindex.functions.text import base_name, is_readable_path, tokens
+from clickindex.functions.text import TOKEN_PATTERN, base_name, is_readable_path, strip_bom, tokens
 from clickindex.operators import layout
 from clickindex.sources.tables import spread
 
@@ -119,14 +119,21 @@ def document_frequency(tokens_df: DataFrame) -> DataFrame:
     )
 
 
-def tfidf(tokens_df: DataFrame) -> DataFrame:
+def files_with_tokens(files: DataFrame) -> int:
+    """How many files hold at least one token: a scan with a pattern test, no tokenizing."""
+    return files.where(strip_bom("content").rlike(TOKEN_PATTERN)).count()
+
+
+def tfidf(tokens_df: DataFrame, n_files: int | None = None) -> DataFrame:
     """``path, token, tf, df, tfidf`` with tfidf = tf * ln(N / df).
 
-    N, the number of files holding any token, is one number; it is computed
-    first and enters the plan as a literal.
+    N, the number of files holding any token, is one number; it enters the
+    plan as a literal. Pass it when known (``files_with_tokens``); otherwise it
+    is counted from the token rows.
     """
     tf = tokens_df.groupBy("path", "token").agg(F.count(F.lit(1)).alias("tf"))
-    n_files = tf.select("path").distinct().count()
+    if n_files is None:
+        n_files = tf.select("path").distinct().count()
     df_ = tf.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
     joined = tf.join(df_, "token")
     return joined.select(

@@ -14,6 +14,15 @@ from pyspark.sql import functions as F
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
+def sort_by_key(df: DataFrame, *keys: Column | str) -> DataFrame:
+    """Rows in key order: text in UTF-8 byte order, numbers numerically.
+
+    A range-partitioned sort: every partition holds one key range, so the
+    part files of a write follow the order.
+    """
+    return df.orderBy(*keys)
+
+
 def number_rows(df: DataFrame, order: list[Column], name: str = "row_no") -> DataFrame:
     """``df`` sorted by ``order`` with a 1-based consecutive ``name`` column.
 

@@ -148,7 +148,8 @@ def base_name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tfidf_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten tokens of each readable file with the highest tf-idf."""
-    weights = C.tfidf(_tokens(spark, tables_dir))
+    files = _readable(spark, tables_dir)
+    weights = C.tfidf(C.file_tokens(files), C.files_with_tokens(files))
     w = Window.partitionBy("path").orderBy(F.col("tfidf").desc(), F.col("token").asc())
     return (
         weights.withColumn("rank", F.row_number().over(w))
@@ -172,7 +173,8 @@ def boolean_search(spark: SparkSession, tables_dir: str, queries: DataFrame) ->
 
 def ranked_search(spark: SparkSession, tables_dir: str, queries: DataFrame) -> DataFrame:
     """The ten readable files with the highest summed tf-idf of each query's terms."""
-    return S.ranked_search(queries, C.tfidf(_tokens(spark, tables_dir)))
+    files = _readable(spark, tables_dir)
+    return S.ranked_search(queries, C.tfidf(C.file_tokens(files), C.files_with_tokens(files)))
 
 
 def phrase_search(spark: SparkSession, tables_dir: str, queries: DataFrame) -> DataFrame:

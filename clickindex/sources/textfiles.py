@@ -64,3 +64,15 @@ def read_whole_files(spark: SparkSession, *paths: str) -> DataFrame:
 def read_log_lines(spark: SparkSession, log: str, *paths: str) -> DataFrame:
     """Raw log lines of text files as ``log, line``; every physical line is kept."""
     return read_lines(spark, *paths).select(F.lit(log).alias("log"), "line")
+
+
+def read_lines_with_offset(spark: SparkSession, *paths: str) -> DataFrame:
+    """One row per line with the byte offset where it starts in its file: ``path, byte_offset, line``.
+
+    Offsets count bytes (terminators and a leading byte-order mark included)
+    and restart in every file; they are computed inside the task that reads
+    the file.
+    """
+    from clickindex.operators.corpus import file_lines
+
+    return file_lines(read_whole_files(spark, *paths)).select("path", "byte_offset", "line")
