@@ -157,11 +157,37 @@ def query_terms(queries: DataFrame, keep_order: bool = False) -> DataFrame:
     return split.select("query_id", "term").distinct()
 
 
+def rarest_terms(terms: DataFrame, frequency: DataFrame) -> DataFrame:
+    """Per query, its term with the smallest ``frequency.n`` (ties by term position or text).
+
+    ``frequency`` is ``token, n``. A term absent from it counts as 0, so a
+    query with a missing term is anchored on it and finds nothing.
+    """
+    order = "term_idx" if "term_idx" in terms.columns else "term"
+    weighted = terms.join(frequency.withColumnRenamed("token", "term"), "term", "left").select(
+        "query_id", F.struct(F.coalesce("n", F.lit(0)).alias("n"), F.col(order).alias("o"), "term").alias("_k")
+    )
+    picked = weighted.groupBy("query_id").agg(F.min("_k").alias("_k"))
+    cols = [F.col("_k.term").alias("term"), F.col("_k.n").alias("n")]
+    if order == "term_idx":
+        cols.append(F.col("_k.o").alias("term_idx"))
+    return picked.select("query_id", *cols)
+
+
 def boolean_search(queries: DataFrame, counts: DataFrame) -> DataFrame:
-    """(query_id, file_name) for files whose postings hold every distinct query term."""
+    """(query_id, file_name) for files whose postings hold every distinct query term.
+
+    ``counts`` is ``token, file_name, ...`` with one row per pair. Candidates
+    come from each query's rarest term only, then every other term is checked
+    with an equi-join on (term, file_name); a common word in a query never
+    fans out over all the files that hold it.
+    """
+    pairs = counts.select("token", "file_name")
     terms = query_terms(queries)
     n_terms = terms.groupBy("query_id").agg(F.count(F.lit(1)).alias("_n"))
-    hits = terms.join(counts.select(F.col("token").alias("term"), "file_name"), "term")
-    per_file = hits.groupBy("query_id", "file_name").agg(F.count(F.lit(1)).alias("_m"))
-    return per_file.join(n_terms, "query_id").where(F.col("_m") == F.col("_n")).select("query_id", "file_name")
-
+    frequency = pairs.groupBy("token").agg(F.count(F.lit(1)).alias("n"))
+    anchors = rarest_terms(terms, frequency).where(F.col("n") > 0)
+    candidates = anchors.join(pairs.withColumnRenamed("token", "term"), "term").select("query_id", "file_name")
+    checks = candidates.join(terms, "query_id").join(pairs.withColumnRenamed("token", "term"), ["term", "file_name"], "left_semi")
+    hits = checks.groupBy("query_id", "file_name").agg(F.count(F.lit(1)).alias("_m"))
+    return hits.join(n_terms, "query_id").where(F.col("_m") == F.col("_n")).select("query_id", "file_name")

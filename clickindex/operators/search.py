@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickindex.operators.corpus import query_terms
+from clickindex.operators.corpus import query_terms, rarest_terms
 
 TOP_FILES = 10
 
@@ -42,15 +42,24 @@ def ranked_search(queries: DataFrame, weights: DataFrame, top: int = TOP_FILES)
 def phrase_search(queries: DataFrame, occurrences: DataFrame) -> DataFrame:
     """Files where the query terms occur as consecutive tokens, with the match count.
 
-    ``occurrences`` is ``path, token_no, token``. Each occurrence of a query
-    term at position p proposes the start p - (term position); a start is a
-    match when every term of the query proposes it.
+    ``occurrences`` is ``path, token_no, token``. Each query is anchored on
+    its rarest term: every occurrence of that term at position p proposes the
+    start p - (its position in the query). A start is a match when every
+    term of the query sits at its offset from the start, which is checked
+    with an equi-join on (path, position, token). Overlapping matches count.
     """
+    occ = occurrences.select("path", "token_no", "token")
     terms = query_terms(queries, keep_order=True)
     n_terms = terms.groupBy("query_id").agg(F.count(F.lit(1)).alias("_n"))
-    proposals = terms.join(occurrences.select(F.col("token").alias("term"), "path", "token_no"), "term").select(
+    frequency = occ.groupBy("token").agg(F.count(F.lit(1)).alias("n"))
+    anchors = rarest_terms(terms, frequency).where(F.col("n") > 0)
+    starts = anchors.join(occ.withColumnRenamed("token", "term"), "term").select(
         "query_id", "path", (F.col("token_no") - F.col("term_idx")).alias("_start")
     )
-    starts = proposals.groupBy("query_id", "path", "_start").agg(F.count(F.lit(1)).alias("_hits"))
-    matched = starts.join(n_terms, "query_id").where(F.col("_hits") == F.col("_n"))
+    wanted = starts.join(terms, "query_id").select(
+        "query_id", "path", "_start", (F.col("_start") + F.col("term_idx")).alias("token_no"), F.col("term").alias("token")
+    )
+    found = wanted.join(occ, ["path", "token_no", "token"], "left_semi")
+    per_start = found.groupBy("query_id", "path", "_start").agg(F.count(F.lit(1)).alias("_hits"))
+    matched = per_start.join(n_terms, "query_id").where(F.col("_hits") == F.col("_n"))
     return matched.groupBy("query_id", "path").agg(F.count(F.lit(1)).alias("matches"))

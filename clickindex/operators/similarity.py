@@ -22,11 +22,16 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def duplicate_lines(lines: DataFrame) -> DataFrame:
     """Line texts holding a token that occur at least twice: occurrences and distinct files.
 
-    ``lines`` is ``path, line``. Counting per (line, path) first keeps a
-    boilerplate line that appears in many files spread over many tasks.
+    ``lines`` is ``path, line``. Most lines occur once, so the texts are not
+    shuffled to find out: a first aggregate counts 64-bit hashes of the lines
+    (eight bytes per distinct line and task), and only lines whose hash
+    repeats go on to the exact count by text. Counting per (line, path) first
+    keeps a boilerplate line that appears in many files spread over tasks.
     """
-    with_token = lines.where(F.col("line").rlike(TOKEN_PATTERN))
-    per_file = with_token.groupBy("line", "path").agg(F.count(F.lit(1)).alias("n"))
+    with_token = lines.where(F.col("line").rlike(TOKEN_PATTERN)).select("path", "line", F.xxhash64("line").alias("_h"))
+    repeated = with_token.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("_h")
+    candidates = with_token.join(repeated, "_h", "left_semi")
+    per_file = candidates.groupBy("line", "path").agg(F.count(F.lit(1)).alias("n"))
     return (
         per_file.groupBy("line")
         .agg(F.sum("n").cast("bigint").alias("occurrences"), F.count(F.lit(1)).alias("files"))
