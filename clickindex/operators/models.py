@@ -62,9 +62,9 @@ def trigamma(x: Column) -> Column:
     return series
 
 
-def _objective(hist: DataFrame, alpha: float, beta: float) -> tuple[float, float, float, float, float, float]:
-    """Log-likelihood, gradient and Hessian in (alpha, beta), as one aggregate."""
-    a, b = F.lit(alpha), F.lit(beta)
+def _objective_columns() -> list[Column]:
+    """Sums of the log-likelihood, gradient and Hessian over rows with ``k, n, c, a, b``."""
+    a, b = F.col("a"), F.col("b")
     k, n, c = F.col("k").cast("double"), F.col("n").cast("double"), F.col("c").cast("double")
     ab = a + b
     ll = c * (lgamma(k + a) - lgamma(a) + lgamma(n - k + b) - lgamma(b) - lgamma(n + ab) + lgamma(ab))
@@ -75,7 +75,18 @@ def _objective(hist: DataFrame, alpha: float, beta: float) -> tuple[float, float
     haa = c * (trigamma(k + a) - trigamma(a) + hc)
     hbb = c * (trigamma(n - k + b) - trigamma(b) + hc)
     hab = c * hc
-    row = hist.agg(F.sum(ll), F.sum(ga), F.sum(gb), F.sum(haa), F.sum(hbb), F.sum(hab)).first()
+    return [F.sum(x) for x in (ll, ga, gb, haa, hbb, hab)]
+
+
+def _objective(hist: DataFrame, alpha: float, beta: float, sums: list[Column]) -> tuple[float, ...]:
+    """Log-likelihood, gradient and Hessian in (alpha, beta), as one aggregate.
+
+    The parameters arrive as a one-row table joined on a key column rather
+    than as literals, so the same column expressions serve every step.
+    """
+    params = hist.sparkSession.createDataFrame([(0, float(alpha), float(beta))], "_g int, a double, b double")
+    keyed = hist if "_g" in hist.columns else hist.withColumn("_g", F.lit(0))
+    row = keyed.join(F.broadcast(params), "_g").agg(*sums).first()
     return tuple(float(v) for v in row)
 
 
@@ -98,8 +109,9 @@ def fit_beta_binomial(hist: DataFrame, max_steps: int = 200) -> tuple[float, flo
         return None
     if _overdispersion(hist, totals[0] / totals[1]) <= 0:
         return None
+    sums = _objective_columns()
     u, v = 0.0, 0.0
-    ll, ga, gb, haa, hbb, hab = _objective(hist, 1.0, 1.0)
+    ll, ga, gb, haa, hbb, hab = _objective(hist, 1.0, 1.0, sums)
     for _ in range(max_steps):
         a, b = math.exp(u), math.exp(v)
         gu, gv = a * ga, b * gb
@@ -115,7 +127,7 @@ def fit_beta_binomial(hist: DataFrame, max_steps: int = 200) -> tuple[float, flo
         step = 1.0
         while True:
             nu, nv = u + step * du, v + step * dv
-            cand = _objective(hist, math.exp(nu), math.exp(nv))
+            cand = _objective(hist, math.exp(nu), math.exp(nv), sums)
             if cand[0] >= ll - 1e-12 * abs(ll) or step < 1e-6:
                 break
             step /= 2

@@ -35,7 +35,7 @@ def smoothed_ctr(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).select("referrer", "ad_id", F.col("clicks").alias("k"), (F.col("clicks") + F.col("unclicked")).alias("n"))
     # The report is read by every Newton step; cut its lineage once.
     report = report.checkpoint(eager=True)
-    hist = report.groupBy("k", "n").agg(F.count(F.lit(1)).alias("c")).checkpoint(eager=True)
+    hist = report.groupBy("k", "n").agg(F.count(F.lit(1)).alias("c"), F.lit(0).alias("_g")).checkpoint(eager=True)
     fit = fit_beta_binomial(hist)
     if fit is None:
         pooled = report.agg(F.sum("k"), F.sum("n")).first()
