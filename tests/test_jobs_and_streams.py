@@ -139,3 +139,25 @@ def test_incremental_index_handles_deletes_and_stale_changes(spark, scratch):
     assert not job.apply(20260303, changes)
     got = {r.token: r.postings for r in job.index().collect()}
     assert got == {"two": ["b.txt"], "three": ["b.txt"], "four": ["b.txt"], "five": ["b.txt"]}
+
+
+def test_file_table_upserts_and_keeps_tombstones(spark, scratch):
+    import datetime as dt
+
+    from clickindex.plans.incremental import FileTable
+
+    t = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    files = spark.createDataFrame([("a", t, "one"), ("b", t, "two")], "path string, modified_at timestamp, content string")
+    schema = "change_id bigint, path string, changed_at timestamp, op string, content string"
+    table = FileTable(spark, f"{scratch}/files")
+    table.start(files)
+    first = spark.createDataFrame(
+        [(1, "a", t + dt.timedelta(days=1), "delete", None), (2, "b", t, "put", "two again"), (3, "c", t, "put", "three")], schema
+    )
+    assert table.apply(1, first)
+    after_first = normalized(table.current().collect())
+    assert table.apply(2, first)
+    assert normalized(table.current().collect()) == after_first
+    stale = spark.createDataFrame([(4, "a", t, "put", "back?")], schema)
+    assert table.apply(3, stale)
+    assert {r.path: r.content for r in table.current().collect()} == {"b": "two again", "c": "three"}
