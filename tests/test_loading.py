@@ -59,3 +59,13 @@ def test_attribution_round_trip_keeps_nulls_and_odd_characters(spark, scratch):
     back = read_attribution(spark, path)
     assert normalized(back.collect()) == normalized(df.collect())
     assert back.where(F.col("referrer").isNull()).count() == 1
+
+
+def test_log_offsets_agree_across_block_sizes(spark, odd_dir):
+    from clickindex.operators import adevents as ae
+
+    rows = ae.one_row_per_line(read_ad_logs(spark, odd_dir).select("log", "seq", "log_file", "line"))
+    one_block = normalized(L.file_line_offsets(rows, block_seqs=1 << 40).collect())
+    many_blocks = normalized(L.file_line_offsets(rows, block_seqs=7).collect())
+    assert one_block == many_blocks
+    assert len(one_block) > 1000
