@@ -139,28 +139,41 @@ MATCH_BEFORE = "24 hours"
 MATCH_AFTER = "1 hour"
 
 
-def start_bounded_attribution_stream(spark: SparkSession, source_dir: str, work_dir: str) -> StreamingQuery:
+# Buckets a click is spread over in the stream-stream join (see below).
+CLICK_BUCKETS = 8
+
+
+def start_bounded_attribution_stream(
+    spark: SparkSession, source_dir: str, work_dir: str, buckets: int = CLICK_BUCKETS
+) -> StreamingQuery:
     """Join clicks to impression lines arriving close to them, as a stream-stream join.
 
     Both sides are watermarked on arrival time, so the join keeps impression
-    lines for 24 hours and clicks for one hour plus the watermark delay. The
-    keys of matched click lines are written per micro-batch.
+    lines for 24 hours and clicks for one hour plus the watermark delay. One
+    impression id may draw a large share of all clicks, and a streaming join
+    cannot split a hot key at run time, so the join key is salted: each click
+    line goes to one of ``buckets`` buckets by its (log, seq), and each
+    impression line is repeated once per bucket. The keys of matched click
+    lines are written per micro-batch.
     """
     rows = log_stream(spark, source_dir)
     events = ae.parsed_once(
         ae.parse_ad_events(rows).select("log", "seq", "ingested_at", "impression_id", "is_impression", "parse_status")
     ).where(F.col("parse_status") == STATUS_OK)
     imps = events.where("is_impression").select(
-        F.col("impression_id").alias("i_id"), F.col("ingested_at").alias("i_at")
+        F.col("impression_id").alias("i_id"), F.col("ingested_at").alias("i_at"),
+        F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))).alias("i_bucket"),
     ).withWatermark("i_at", "10 minutes")
     clicks = events.where(~F.col("is_impression")).select(
         F.col("log").alias("c_log"), F.col("seq").alias("c_seq"),
         F.col("impression_id").alias("c_id"), F.col("ingested_at").alias("c_at"),
+        F.pmod(F.xxhash64("log", "seq"), F.lit(buckets)).cast("int").alias("c_bucket"),
     ).withWatermark("c_at", "10 minutes")
     joined = clicks.join(
         imps,
         F.expr(
-            f"c_id = i_id AND i_at >= c_at - INTERVAL {MATCH_BEFORE} AND i_at <= c_at + INTERVAL {MATCH_AFTER}"
+            "c_id = i_id AND c_bucket = i_bucket "
+            f"AND i_at >= c_at - INTERVAL {MATCH_BEFORE} AND i_at <= c_at + INTERVAL {MATCH_AFTER}"
         ),
     ).select("c_log", "c_seq")
     state = VersionedState(spark, f"{work_dir}/matched")
