@@ -397,6 +397,48 @@ def referrer_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def ctr_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Click rate by UTC hour of day of each impression's first logged event time.
+
+    Ids with an impression are grouped by the hour (0-23) of the earliest
+    event time among their well-formed impression lines; ids without one
+    form the null hour. Orphan clicks have no impression and are left out.
+    """
+    events = _events(spark, tables_dir, extra=["event_ts"], with_event_time=True)
+    first_ts = F.min(F.when(F.col("is_impression") & (F.col("parse_status") == STATUS_OK), F.col("event_ts")))
+    attribution = ae.attribute_clicks(events, extra_aggs=[first_ts.alias("first_ts")])
+    dated = attribution.where(~F.col("is_orphan")).withColumn(
+        "hour", F.pmod(F.floor(F.unix_seconds("first_ts") / 3600), F.lit(24)).cast("int")
+    )
+    report = ae.placement_counts(dated, ["hour"])
+    ids = dated.groupBy("hour").agg(F.count(F.lit(1)).alias("ids"))
+    return report.join(ids, report["hour"].eqNullSafe(ids["hour"])).select(
+        report["hour"], "ids", "clicks", "unclicked", "rate"
+    )
+
+
+def referrer_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Referrers that differ only in letter case or surrounding blanks.
+
+    Reports are grouped on the exact referrer text, so such variants split
+    one site's traffic over several placements. Per key (lower case, blanks
+    trimmed) with two or more spellings among well-formed impression lines:
+    the number of spellings, their impression lines, and the spellings.
+    """
+    imps = _ok_impressions(spark, tables_dir).where(F.col("referrer").isNotNull())
+    per_spelling = imps.groupBy("referrer").agg(F.count(F.lit(1)).alias("n"))
+    keyed = per_spelling.withColumn("referrer_key", F.lower(F.trim("referrer")))
+    return (
+        keyed.groupBy("referrer_key")
+        .agg(
+            F.count(F.lit(1)).alias("variants"),
+            F.sum("n").cast("bigint").alias("impression_lines"),
+            F.sort_array(F.collect_list("referrer")).alias("referrers"),
+        )
+        .where(F.col("variants") >= 2)
+    )
+
+
 # HLL sketch size (log2 of buckets): relative standard error about 0.8%.
 DISTINCT_IDS_LG_K = 14
 
@@ -421,6 +463,7 @@ __all__ = [
     "clicks_per_impression_histogram",
     "conflicting_impressions",
     "ctr_by_ad",
+    "ctr_by_hour",
     "ctr_by_referrer",
     "ctr_cumulative_daily",
     "ctr_daily",
@@ -435,6 +478,7 @@ __all__ = [
     "placement_click_share",
     "quarantined_lines",
     "referrer_reach",
+    "referrer_variants",
     "repeat_click_impressions",
     "top_clicked_impressions",
     "top_placements",

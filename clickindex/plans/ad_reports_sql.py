@@ -285,3 +285,19 @@ LOG_LINE_OFFSETS_SQL = (
     "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0))::BIGINT AS byte_offset, "
     "regexp_replace(piece, '(\\r\\n|\\r|\\n)$', '') AS line FROM pieces ORDER BY log_file, byte_offset"
 )
+
+CTR_BY_HOUR_SQL = (
+    _WITH + ", first_ts AS (SELECT impression_id, "
+    "min(CASE WHEN is_impression AND parse_status = 'ok' THEN epoch_us(event_ts) END) AS fi FROM usable GROUP BY 1), "
+    "dated AS (SELECT a.*, CAST(floor(f.fi / 3600000000) % 24 AS INTEGER) AS hour FROM attribution a "
+    "JOIN first_ts f USING (impression_id) WHERE NOT a.is_orphan) "
+    "SELECT hour, count(*)::BIGINT AS ids, sum(clicks)::BIGINT AS clicks, count_if(clicks = 0)::BIGINT AS unclicked, "
+    + _RATE + " FROM dated GROUP BY hour"
+)
+
+REFERRER_VARIANTS_SQL = (
+    _WITH + ", spellings AS (SELECT referrer, count(*) AS n FROM events "
+    "WHERE is_impression AND parse_status = 'ok' AND referrer IS NOT NULL GROUP BY referrer) "
+    "SELECT lower(trim(referrer)) AS referrer_key, count(*)::BIGINT AS variants, sum(n)::BIGINT AS impression_lines, "
+    "list(referrer ORDER BY referrer) AS referrers FROM spellings GROUP BY 1 HAVING count(*) >= 2"
+)

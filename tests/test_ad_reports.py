@@ -36,6 +36,8 @@ CASES = [
     (R.ctr_day_over_day, S.CTR_DAY_OVER_DAY_SQL),
     (R.ctr_cumulative_daily, S.CTR_CUMULATIVE_DAILY_SQL),
     (R.referrer_reach, S.REFERRER_REACH_SQL),
+    (R.ctr_by_hour, S.CTR_BY_HOUR_SQL),
+    (R.referrer_variants, S.REFERRER_VARIANTS_SQL),
 ]
 
 
