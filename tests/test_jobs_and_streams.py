@@ -161,3 +161,63 @@ def test_file_table_upserts_and_keeps_tombstones(spark, scratch):
     stale = spark.createDataFrame([(4, "a", t, "put", "back?")], schema)
     assert table.apply(3, stale)
     assert {r.path: r.content for r in table.current().collect()} == {"b": "two again", "c": "three"}
+
+
+def _imp_ts(seq, iid, ref, ad, at, ts_ms):
+    return ("impression_log", seq, "f1", at, '{"impressionId":"%s","ts":%d,"referrer":"%s","adId":"%s"}' % (iid, ts_ms, ref, ad))
+
+
+def _click_ts(seq, iid, at, ts_ms):
+    return ("click_log", seq, "f2", at, '{"impressionId":"%s","ts":%d}' % (iid, ts_ms))
+
+
+def test_hourly_traffic_stream_restarts_and_drops_late_lines(spark, scratch):
+    import datetime as dt
+
+    utc = dt.timezone.utc
+    h0 = dt.datetime(2026, 3, 2, 10, tzinfo=utc)
+
+    def ms(t):
+        return int(t.timestamp() * 1000)
+
+    landing, work = f"{scratch}/landing", f"{scratch}/work"
+    # Made-up lines: two on time in hour 10, one copy of the first.
+    first = [
+        _imp_ts(1, "i1", "r", "a", h0 + dt.timedelta(minutes=5), ms(h0 + dt.timedelta(minutes=1))),
+        _click_ts(1, "i1", h0 + dt.timedelta(minutes=20), ms(h0 + dt.timedelta(minutes=10))),
+    ]
+    land(spark, landing, 0, first + first[:1])
+    jobs.start_hourly_traffic_stream(spark, landing, work).awaitTermination()
+    # After a stop: one line within two hours of hour 10's end, one later than that.
+    second = [
+        _imp_ts(2, "i2", "r", "a", h0 + dt.timedelta(hours=2, minutes=59), ms(h0 + dt.timedelta(minutes=30))),
+        _imp_ts(3, "i3", "r", "a", h0 + dt.timedelta(hours=3, minutes=1), ms(h0 + dt.timedelta(minutes=40))),
+    ]
+    land(spark, landing, 1, second)
+    jobs.start_hourly_traffic_stream(spark, landing, work).awaitTermination()
+    got = [(r.log, r.impression_lines, r.click_lines) for r in jobs.hourly_traffic_report(spark, work).orderBy("log").collect()]
+    assert got == [("click_log", 0, 1), ("impression_log", 2, 0)]
+
+
+def test_bounded_attribution_stream_matches_only_close_impressions(spark, scratch):
+    import datetime as dt
+
+    t0 = dt.datetime(2026, 3, 2, 12, tzinfo=dt.timezone.utc)
+    landing, work = f"{scratch}/landing", f"{scratch}/work"
+    # Made-up lines: i1 shown 23 hours before its click, i2 shown 25 hours before, i3 shown after its click.
+    land(spark, landing, 0, [imp_row(1, "i1", "r", "a", t0), imp_row(2, "i2", "r", "b", t0 - dt.timedelta(hours=2))])
+    jobs.start_bounded_attribution_stream(spark, landing, work, buckets=3).awaitTermination()
+    land(
+        spark,
+        landing,
+        1,
+        [
+            click_row(1, "i1", t0 + dt.timedelta(hours=23)),
+            click_row(2, "i2", t0 + dt.timedelta(hours=23)),
+            click_row(3, "i3", t0 + dt.timedelta(hours=23)),
+            imp_row(3, "i3", "r", "c", t0 + dt.timedelta(hours=23, minutes=30)),
+        ],
+    )
+    jobs.start_bounded_attribution_stream(spark, landing, work, buckets=3).awaitTermination()
+    got = {(r.referrer, r.ad_id): (r.clicks, r.unclicked) for r in jobs.bounded_attribution_report(spark, landing, work).collect()}
+    assert got == {("r", "a"): (1, 0), ("r", "b"): (0, 1), ("r", "c"): (1, 0), ("", ""): (1, 0)}
