@@ -6,11 +6,12 @@ The shape of the click-rate job:
         --attribute_clicks (one aggregate by impression id)--> attribution
         --placement_counts (one aggregate by placement)--> rate report
 
-Two shuffles carry the work. The first removes redelivered copies on
+Three shuffles carry the work. The first removes redelivered copies on
 ``(log, seq)``; it runs after parsing, so it moves narrow parsed rows rather
 than raw text. The second groups by impression id and is fed by map-side
 partial aggregates, so an id that draws a third of all clicks still sends one
-row per map task. The roll-up by placement works on one row per id.
+row per map task. The third rolls up by placement, over one row per id and
+again after a map-side partial aggregate.
 """
 
 from __future__ import annotations
