@@ -41,9 +41,18 @@ def strip_bom(text: Column | str) -> Column:
     return F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
 
 
+# A run of separators, for splitting text into tokens.
+SEPARATOR_RUN_PATTERN = r"[ \t\n\r\f]+"
+
+
 def tokens(text: Column | str) -> Column:
-    """Array of the tokens of a text, in reading order (a leading U+FEFF is dropped)."""
-    return F.regexp_extract_all(strip_bom(text), F.lit(TOKEN_PATTERN), 0)
+    """Array of the tokens of a text, in reading order (a leading U+FEFF is dropped).
+
+    Splitting on runs of separators and dropping the empty strings at the
+    ends gives the maximal runs of other characters, a little faster than
+    extracting them one match at a time.
+    """
+    return F.array_remove(F.split(strip_bom(text), SEPARATOR_RUN_PATTERN), "")
 
 
 def lines_with_terminators(text: Column | str) -> Column:
