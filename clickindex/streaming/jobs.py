@@ -117,8 +117,13 @@ def start_hourly_traffic_stream(spark: SparkSession, source_dir: str, work_dir:
         latest = state.latest()
         if latest is not None and version <= latest:
             return
+        # The micro-batch runs the stateful aggregation; write it once and
+        # merge from the written copy so it is never computed twice.
+        updated = state.write("updates", version, batch)
         old = state.read("hours", latest) if latest is not None else None
-        merged = batch if old is None else old.join(batch.select("window_start", "log"), ["window_start", "log"], "left_anti").unionByName(batch)
+        merged = updated if old is None else old.join(
+            updated.select("window_start", "log"), ["window_start", "log"], "left_anti"
+        ).unionByName(updated)
         state.write("hours", version, merged)
         state.mark_applied(version)
 
