@@ -210,3 +210,19 @@ def test_click_delay_quantiles_ranks(spark, odd_dir):
 def test_duckdb_available():
     assert duckdb.__version__
     assert math.isfinite(1.0)
+
+
+def test_hot_impression_id_is_pre_aggregated_before_its_shuffle(spark):
+    # Made-up logs: one impression id draws a third of all click lines.
+    n_ids = 3000
+    rows = [("impression_log", i, imp(f"i{i}", f"r{i % 7}", f"a{i % 5}")) for i in range(n_ids)]
+    rows += [("click_log", j, '{"impressionId":"i0"}') for j in range(n_ids)]
+    rows += [("click_log", n_ids + j, '{"impressionId":"i%d"}' % (1 + j % (n_ids - 1))) for j in range(2 * n_ids)]
+    lines = spark.createDataFrame(rows, "log string, seq bigint, line string").repartition(8)
+    events = ae.events_by_line(lines, ["log", "seq", "impression_id", "referrer", "ad_id", "is_impression", "parse_status"])
+    attribution = ae.attribute_clicks(events)
+    got = {r.impression_id: r.clicks for r in attribution.collect()}
+    assert got["i0"] == n_ids and sum(got.values()) == 3 * n_ids and len(got) == n_ids
+    plan = attribution._jdf.queryExecution().executedPlan().toString()
+    exchange = plan.index("hashpartitioning(impression_id")
+    assert "partial_max" in plan[exchange:] and "partial_count" in plan[exchange:]
