@@ -16,27 +16,65 @@ from clickindex.operators.corpus import query_terms, rarest_terms
 TOP_FILES = 10
 
 
+def _top_by_score(scored: DataFrame, top: int) -> DataFrame:
+    w = Window.partitionBy("query_id").orderBy(F.col("score").desc(), F.col("path").asc())
+    return scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
+
+
+def _scores(terms: DataFrame, weights: DataFrame) -> DataFrame:
+    return (
+        terms.join(weights.select(F.col("token").alias("term"), "path", "tfidf"), "term")
+        .groupBy("query_id", "path")
+        .agg(F.sum("tfidf").alias("score"))
+        .where(F.col("score") > 0)
+    )
+
+
 def ranked_search(queries: DataFrame, weights: DataFrame, top: int = TOP_FILES) -> DataFrame:
     """The ``top`` files per query by summed tf-idf of its distinct terms.
 
     ``weights`` is ``path, token, tfidf``. Only files scoring above 0 are
-    ranked; ties go to the smaller path. The per-query limit is planned as a
-    group limit before the shuffle, so a query matching every file still
-    sends at most ``top`` rows per partition.
+    ranked; ties go to the smaller path.
+
+    Exact max-score pruning keeps common query terms from scoring every file
+    that holds them: the files holding a query's rarest term are scored
+    exactly; any other file can score at most the sum, over the remaining
+    terms, of each term's largest weight in any file. When the query's
+    ``top``-th exact score is above that bound, those files are the answer.
+    Only the queries that fail the check are scored over all files. The
+    per-query limit is planned as a group limit before the shuffle.
     """
     terms = query_terms(queries)
-    scored = (
-        terms.join(weights.select(F.col("token").alias("term"), "path", "tfidf"), "term")
+    stats = weights.groupBy("token").agg(F.count(F.lit(1)).alias("n"), F.max("tfidf").alias("max_w"))
+    known = terms.join(stats.withColumnRenamed("token", "term"), "term")
+    anchors = rarest_terms(terms, stats.select("token", "n")).where(F.col("n") > 0).select("query_id", F.col("term").alias("anchor"))
+    bound = (
+        known.join(anchors, "query_id")
+        .where(F.col("term") != F.col("anchor"))
+        .groupBy("query_id")
+        .agg(F.sum("max_w").alias("_bound"))
+    )
+    candidates = anchors.join(
+        weights.select(F.col("token").alias("anchor"), "path"), "anchor"
+    ).select("query_id", "path")
+    exact = (
+        candidates.join(terms, "query_id")
+        .join(weights.select("path", F.col("token").alias("term"), "tfidf"), ["path", "term"])
         .groupBy("query_id", "path")
         .agg(F.sum("tfidf").alias("score"))
         .where(F.col("score") > 0)
     )
-    w = Window.partitionBy("query_id").orderBy(F.col("score").desc(), F.col("path").asc())
-    return (
-        scored.withColumn("rank", F.row_number().over(w))
-        .where(F.col("rank") <= top)
-        .select("query_id", F.col("rank").cast("int").alias("rank"), "path", "score")
+    best = _top_by_score(exact, top)
+    cut = best.groupBy("query_id").agg(F.count(F.lit(1)).alias("_k"), F.min("score").alias("_kth"))
+    settled = (
+        cut.join(bound, "query_id", "left")
+        .where((F.col("_k") == top) & (F.col("_kth") > F.coalesce(F.col("_bound"), F.lit(0.0))))
+        .select("query_id")
     )
+    pruned = best.join(settled, "query_id", "left_semi")
+    rest = terms.join(settled, "query_id", "left_anti")
+    full = _top_by_score(_scores(rest, weights), top)
+    return pruned.unionByName(full).select("query_id", F.col("rank").cast("int").alias("rank"), "path", "score")
 
 
 def phrase_search(queries: DataFrame, occurrences: DataFrame) -> DataFrame:

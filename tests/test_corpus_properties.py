@@ -172,3 +172,24 @@ def test_vertical_tab_and_no_break_space_stay_inside_tokens(spark):
     files = spark.createDataFrame([("x/a.txt", "A\x0bB c\xa0d"), ("y/a.txt", "A\x0bB")], "path string, content string")
     rows = {r.token: r.postings for r in C.inverted_index(files).collect()}
     assert rows == {"A\x0bB": ["a.txt", "a.txt"], "c\xa0d": ["a.txt"]}
+
+
+def test_ranked_search_with_rare_and_common_terms(spark, odd_dir):
+    files = readable_files(odd_dir)
+    counts = Counter(t for c in files.values() for t in tokens_of(c))
+    common = [t for t, _ in counts.most_common(5)]
+    queries, qid = [], 100
+    for path in sorted(files)[:25]:
+        toks = tokens_of(files[path])
+        if not toks:
+            continue
+        rare = min(set(toks), key=lambda t: (counts[t], t))
+        for text in (f"{rare} {common[0]}", f"{common[1]} {common[2]} {rare}", rare, f"{common[3]} {common[4]}"):
+            queries.append((qid, text))
+            qid += 1
+    qdf = spark.createDataFrame(queries, "query_id bigint, text string")
+    _, ranked, _ = brute_queries(files, queries)
+    got = sorted(tuple(r) for r in R.ranked_search(spark, odd_dir, qdf).collect())
+    assert [(q, k, p) for q, k, p, _ in got] == [(q, k, p) for q, k, p, _ in sorted(ranked)]
+    for (_, _, _, a), (_, _, _, b) in zip(got, sorted(ranked)):
+        assert math.isclose(a, b, rel_tol=1e-9)
