@@ -30,21 +30,27 @@ def _scores(terms: DataFrame, weights: DataFrame) -> DataFrame:
     )
 
 
-def ranked_search(queries: DataFrame, weights: DataFrame, top: int = TOP_FILES) -> DataFrame:
+def ranked_search(queries: DataFrame, weights: DataFrame, top: int = TOP_FILES, prune: bool = False) -> DataFrame:
     """The ``top`` files per query by summed tf-idf of its distinct terms.
 
     ``weights`` is ``path, token, tfidf``. Only files scoring above 0 are
-    ranked; ties go to the smaller path.
-
-    Exact max-score pruning keeps common query terms from scoring every file
-    that holds them: the files holding a query's rarest term are scored
-    exactly; any other file can score at most the sum, over the remaining
-    terms, of each term's largest weight in any file. When the query's
-    ``top``-th exact score is above that bound, those files are the answer.
-    Only the queries that fail the check are scored over all files. The
-    per-query limit is planned as a group limit before the shuffle.
+    ranked; ties go to the smaller path. By default every file holding a
+    query term is scored in one join and one aggregate, and the per-query
+    limit is planned as a group limit before the shuffle.
+
+    ``prune`` adds exact max-score pruning, which pays off on large corpora
+    whose queries have a rare term: the files holding a query's rarest term
+    are scored exactly; any other file can score at most the sum, over the
+    remaining terms, of each term's largest weight in any file. When the
+    query's ``top``-th exact score is above that bound, those files are the
+    answer, and only the queries that fail the check are scored over all
+    files. The extra joins cost more than they save on small corpora.
     """
     terms = query_terms(queries)
+    if not prune:
+        return _top_by_score(_scores(terms, weights), top).select(
+            "query_id", F.col("rank").cast("int").alias("rank"), "path", "score"
+        )
     stats = weights.groupBy("token").agg(F.count(F.lit(1)).alias("n"), F.max("tfidf").alias("max_w"))
     known = terms.join(stats.withColumnRenamed("token", "term"), "term")
     anchors = rarest_terms(terms, stats.select("token", "n")).where(F.col("n") > 0).select("query_id", F.col("term").alias("anchor"))

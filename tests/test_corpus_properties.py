@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from clickindex.operators import corpus as C
+from clickindex.operators import search as S
 from clickindex.plans import corpus_reports as R
 
 SEPARATORS = re.compile(rb"[^ \t\n\r\f]+")
@@ -189,7 +190,10 @@ def test_ranked_search_with_rare_and_common_terms(spark, odd_dir):
             qid += 1
     qdf = spark.createDataFrame(queries, "query_id bigint, text string")
     _, ranked, _ = brute_queries(files, queries)
-    got = sorted(tuple(r) for r in R.ranked_search(spark, odd_dir, qdf).collect())
-    assert [(q, k, p) for q, k, p, _ in got] == [(q, k, p) for q, k, p, _ in sorted(ranked)]
-    for (_, _, _, a), (_, _, _, b) in zip(got, sorted(ranked)):
-        assert math.isclose(a, b, rel_tol=1e-9)
+    tokens_df = C.file_tokens(C.readable_files(spark.read.parquet(os.path.join(odd_dir, "corpus_files.parquet"))))
+    weights = C.tfidf(tokens_df)
+    for prune in (False, True):
+        got = sorted(tuple(r) for r in S.ranked_search(qdf, weights, prune=prune).collect())
+        assert [(q, k, p) for q, k, p, _ in got] == [(q, k, p) for q, k, p, _ in sorted(ranked)]
+        for (_, _, _, a), (_, _, _, b) in zip(got, sorted(ranked)):
+            assert math.isclose(a, b, rel_tol=1e-9)
