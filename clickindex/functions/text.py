@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters that separate tokens: space, tab, LF, CR, form feed.
-TOKEN_SEPARATORS = " \t\n\r\f"
+# A token: a run of characters other than space, tab, LF, CR and form feed.
 TOKEN_PATTERN = r"[^ \t\n\r\f]+"
 # A line with its terminator (LF, CRLF or a lone CR), or a last unterminated line.
 LINE_WITH_TERMINATOR_PATTERN = r"[^\r\n]*(?:\r\n|\r|\n)|[^\r\n]+"

@@ -33,8 +33,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Bytes that separate tokens: space, tab, LF, CR, form feed.
 SEPARATOR_BYTES = np.array([0x20, 0x09, 0x0A, 0x0D, 0x0C], dtype=np.uint8)
-# UTF-8 encoding of U+FEFF.
-BOM_BYTES = np.array([0xEF, 0xBB, 0xBF], dtype=np.uint8)
 # Upper bound on text bytes scanned at once, to bound the scratch arrays.
 CHUNK_BYTES = 16 << 20
 

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 IMPRESSION_LOG = "impression_log"
 CLICK_LOG = "click_log"
-LOG_NAMES = (IMPRESSION_LOG, CLICK_LOG)
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
