@@ -100,18 +100,24 @@ def fit_beta_binomial(hist: DataFrame, max_steps: int = 200) -> tuple[float, flo
     ``hist`` is ``k, n, c``: c placements with k successes in n trials. Newton
     steps are taken in (ln alpha, ln beta) with backtracking; the search stops
     when a step changes both parameters by less than a relative 1e-10. When
-    the data is no more spread than a binomial (see ``_overdispersion``), or
+    the data is no more spread than a binomial (see ``_overdispersion_from_sums``), or
     the search runs off to alpha + beta at 0 or infinity, there is no finite
     maximiser and None is returned.
     """
-    totals = hist.agg(F.sum(F.col("c") * F.col("k")), F.sum(F.col("c") * F.col("n")), F.sum("c")).first()
-    if not totals[2] or totals[0] in (0, None) or totals[0] == totals[1]:
+    k, n, c = F.col("k").cast("double"), F.col("n").cast("double"), F.col("c").cast("double")
+    totals = hist.agg(
+        F.sum(c * k), F.sum(c * n), F.sum(c),
+        F.sum(c * k * (k - 1)), F.sum(c * (n - k) * (n - k - 1)), F.sum(c * n * (n - 1)),
+    ).first()
+    if not totals[2] or not totals[0] or totals[0] == totals[1]:
         return None
-    if _overdispersion(hist, totals[0] / totals[1]) <= 0:
+    p = totals[0] / totals[1]
+    if _overdispersion_from_sums(p, totals[3], totals[4], totals[5]) <= 0:
         return None
     sums = _objective_columns()
-    u, v = 0.0, 0.0
-    ll, ga, gb, haa, hbb, hab = _objective(hist, 1.0, 1.0, sums)
+    # Start at the pooled rate with a prior worth one trial.
+    u, v = math.log(p), math.log1p(-p)
+    ll, ga, gb, haa, hbb, hab = _objective(hist, math.exp(u), math.exp(v), sums)
     for _ in range(max_steps):
         a, b = math.exp(u), math.exp(v)
         gu, gv = a * ga, b * gb
@@ -142,18 +148,16 @@ def fit_beta_binomial(hist: DataFrame, max_steps: int = 200) -> tuple[float, flo
     return math.exp(u), math.exp(v)
 
 
-def _overdispersion(hist: DataFrame, p: float) -> float:
+def _overdispersion_from_sums(p: float, kk: float, mm: float, nn: float) -> float:
     """Slope of the likelihood toward a finite prior, at infinite strength and rate p.
 
     With theta = 1 / (alpha + beta), the log-likelihood's derivative in theta
-    at theta = 0 is proportional to the sum of
-    c * (k(k-1)/p + (n-k)(n-k-1)/(1-p) - n(n-1)). When it is not positive the
-    data is no more spread than a binomial and the likelihood has no finite
-    maximiser.
+    at theta = 0 is proportional to the sum over placements of
+    c * (k(k-1)/p + (n-k)(n-k-1)/(1-p) - n(n-1)); ``kk``, ``mm`` and ``nn``
+    are the three sums. When it is not positive the data is no more spread
+    than a binomial and the likelihood has no finite maximiser.
     """
-    k, n, c = F.col("k").cast("double"), F.col("n").cast("double"), F.col("c").cast("double")
-    term = c * (k * (k - 1) / F.lit(p) + (n - k) * (n - k - 1) / F.lit(1 - p) - n * (n - 1))
-    return float(hist.agg(F.sum(term)).first()[0])
+    return kk / p + mm / (1 - p) - nn
 
 
 def click_model_pipeline(reg: float = 0.01) -> Pipeline:
