@@ -109,3 +109,32 @@ def document_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return assigned.join(sizes, "cluster").join(F.broadcast(term_rows), "cluster", "left").select(
         "path", "cluster", "cluster_size", "top_terms"
     )
+
+
+# Half-width of the interval in posterior standard deviations (about 95%).
+INTERVAL_Z = 1.96
+
+
+def placement_rate_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per placement, an interval for its click rate from the Beta posterior.
+
+    The prior is the one ``smoothed_ctr`` fits to all placements, or the
+    Jeffreys prior Beta(1/2, 1/2) when no finite fit exists. The posterior of
+    a placement with k clicks in n trials is Beta(k + alpha, n - k + beta);
+    the interval is its mean plus or minus 1.96 standard deviations, clipped
+    to [0, 1]. A wide interval marks a placement whose rate is uncertain.
+    """
+    smoothed = smoothed_ctr(spark, tables_dir)
+    a = F.coalesce(F.col("alpha"), F.lit(0.5)) + F.col("clicks")
+    b = F.coalesce(F.col("beta"), F.lit(0.5)) + F.col("trials") - F.col("clicks")
+    mean = a / (a + b)
+    sd = F.sqrt(a * b / ((a + b) * (a + b) * (a + b + 1)))
+    return smoothed.select(
+        "referrer",
+        "ad_id",
+        "clicks",
+        "trials",
+        mean.alias("posterior_rate"),
+        F.greatest(F.lit(0.0), mean - INTERVAL_Z * sd).alias("lower"),
+        F.least(F.lit(1.0), mean + INTERVAL_Z * sd).alias("upper"),
+    )

@@ -124,3 +124,18 @@ def test_document_clusters_cover_readable_files(spark, tiny_dir):
     out = M.document_clusters(spark, tiny_dir).collect()
     assert out and len({r.path for r in out}) == len(out)
     assert all(r.cluster_size >= 1 for r in out)
+
+
+def test_placement_rate_intervals_hold_their_rate(spark, odd_dir):
+    rows = M.placement_rate_intervals(spark, odd_dir).collect()
+    smoothed = {(r.referrer, r.ad_id): r for r in M.smoothed_ctr(spark, odd_dir).collect()}
+    assert len(rows) == len(smoothed)
+    for r in rows:
+        s = smoothed[(r.referrer, r.ad_id)]
+        a, b = s.alpha + r.clicks, s.beta + r.trials - r.clicks
+        mean = a / (a + b)
+        sd = math.sqrt(a * b / ((a + b) ** 2 * (a + b + 1)))
+        assert 0.0 <= r.lower <= r.posterior_rate <= r.upper <= 1.0
+        assert math.isclose(r.posterior_rate, s.smoothed_rate, rel_tol=1e-12)
+        assert math.isclose(r.lower, max(0.0, mean - 1.96 * sd), rel_tol=1e-9, abs_tol=1e-12)
+        assert math.isclose(r.upper, min(1.0, mean + 1.96 * sd), rel_tol=1e-9, abs_tol=1e-12)
