@@ -226,3 +226,14 @@ def test_hot_impression_id_is_pre_aggregated_before_its_shuffle(spark):
     plan = attribution._jdf.queryExecution().executedPlan().toString()
     exchange = plan.index("hashpartitioning(impression_id")
     assert "partial_max" in plan[exchange:] and "partial_count" in plan[exchange:]
+
+
+def test_click_rate_job_reads_gzip_logs(spark, scratch):
+    import gzip
+
+    os.makedirs(f"{scratch}/gz", exist_ok=True)
+    with gzip.open(f"{scratch}/gz/impressions.log.gz", "wt", encoding="utf-8") as f:
+        f.write("\n".join(IMPRESSIONS) + "\n")
+    clk = write_lines(f"{scratch}/plain", "clicks.log", CLICKS)
+    run_click_rate(spark, f"{scratch}/gz/impressions.log.gz", clk, f"{scratch}/out")
+    assert read_report(f"{scratch}/out") == EXPECTED_REPORT
