@@ -221,3 +221,14 @@ def test_bounded_attribution_stream_matches_only_close_impressions(spark, scratc
     jobs.start_bounded_attribution_stream(spark, landing, work, buckets=3).awaitTermination()
     got = {(r.referrer, r.ad_id): (r.clicks, r.unclicked) for r in jobs.bounded_attribution_report(spark, landing, work).collect()}
     assert got == {("r", "a"): (1, 0), ("r", "b"): (0, 1), ("r", "c"): (1, 0), ("", ""): (1, 0)}
+
+
+def test_read_lines_with_offset_keeps_file_and_byte_offsets(spark, corpus_dir):
+    from clickindex.sources.textfiles import read_lines_with_offset
+
+    rows = {(r.path.rsplit("/", 1)[-1], r.byte_offset, r.line) for r in read_lines_with_offset(spark, corpus_dir).collect()}
+    assert ("a.txt", 6, "bé") in rows and ("a.txt", 10, "") in rows and ("a.txt", 11, "last") in rows
+    assert ("b.txt", 7, "z") in rows and ("b.txt", 9, "w") in rows
+    assert ("bom.txt", 0, "ab") in rows and ("bom.txt", 6, "cd") in rows
+    assert ("my file+1%.txt", 0, "the the") in rows
+    assert not any(name.startswith(("_", ".")) or name == "c.txt" for name, _, _ in rows)
