@@ -69,3 +69,27 @@ def test_log_offsets_agree_across_block_sizes(spark, odd_dir):
     many_blocks = normalized(L.file_line_offsets(rows, block_seqs=7).collect())
     assert one_block == many_blocks
     assert len(one_block) > 1000
+
+
+def test_log_offsets_split_lines_holding_terminators(spark):
+    # Made-up log rows: terminators inside a line, a leading byte-order mark, a trailing CR.
+    rows = [
+        ("f1", 1, "\ufeffab"),
+        ("f1", 2, "c\r\nd"),
+        ("f1", 5, "é\rx"),
+        ("f1", 9, "end\r"),
+        ("f2", 3, "\ufeffnot first"),
+        ("f2", 1, "first"),
+    ]
+    df = spark.createDataFrame(rows, "log_file string, seq bigint, line string")
+    got = [(r.log_file, r.byte_offset, r.line) for r in L.file_line_offsets(df, block_seqs=4).collect()]
+    assert got == [
+        ("f1", 0, "ab"),
+        ("f1", 6, "c"),
+        ("f1", 9, "d"),
+        ("f1", 11, "é"),
+        ("f1", 14, "x"),
+        ("f1", 16, "end"),
+        ("f2", 0, "first"),
+        ("f2", 6, "\ufeffnot first"),
+    ]
