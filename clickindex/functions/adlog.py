@@ -56,9 +56,21 @@ def parse_event_fields(payload: Column | str) -> Column:
 
 
 def event_time(payload: Column | str) -> Column:
-    """The payload's top-level ``ts`` as a timestamp, when it is a JSON integer of epoch ms."""
+    """The payload's top-level ``ts`` as a timestamp, when it is a JSON integer of epoch ms; null if out of range."""
     ts = F.from_json(_col(payload), "ts bigint", {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
-    return F.timestamp_millis(ts["ts"])
+    return F.timestamp_micros(F.try_multiply(ts["ts"], F.lit(1000)))
+
+
+def number_as_written(payload: Column | str, name: str, value: Column) -> Column:
+    """A field's text with a JSON number as the payload writes it (``1.50``, ``1e5``, ``-0``).
+
+    The JSON reader returns such numbers in its own form. Their text is taken
+    from the last place in the payload that gives the field the same number.
+    """
+    written = F.regexp_extract_all(_col(payload), F.lit(rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    same = F.filter(written, lambda text: text.try_cast("double") == value.try_cast("double"))
+    rewritten = value.rlike(r"^-?[0-9]+\.[0-9]+(E-?[0-9]+)?$|^-?0$")
+    return F.when(rewritten, F.coalesce(F.try_element_at(same, F.lit(-1)), value)).otherwise(value)
 
 
 def is_impression(payload: Column | str) -> Column:

@@ -51,7 +51,12 @@ def tokens(text: Column | str) -> Column:
     ends gives the maximal runs of other characters, a little faster than
     extracting them one match at a time.
     """
-    return F.array_remove(F.split(strip_bom(text), SEPARATOR_RUN_PATTERN), "")
+    return line_tokens(strip_bom(text))
+
+
+def line_tokens(line: Column | str) -> Column:
+    """Array of the tokens of a line inside a file, where a U+FEFF is text like any other."""
+    return F.array_remove(F.split(_col(line), SEPARATOR_RUN_PATTERN), "")
 
 
 def lines_with_terminators(text: Column | str) -> Column:

@@ -26,6 +26,7 @@ from clickindex.functions.adlog import (
     click_rate,
     event_time,
     is_impression,
+    number_as_written,
     parse_event_fields,
     placement_label,
     rate_text,
@@ -110,7 +111,7 @@ def parsed_once(df: DataFrame) -> DataFrame:
 
 
 def _field_or_blank(name: str) -> Column:
-    return F.when(F.col("_well_formed"), F.col("_fields")[name]).otherwise(F.lit(""))
+    return F.when(F.col("_well_formed"), number_as_written("payload", name, F.col("_fields")[name])).otherwise(F.lit(""))
 
 
 def one_row_per_line(df: DataFrame) -> DataFrame:
@@ -185,7 +186,7 @@ def attribute_clicks(events: DataFrame, extra_aggs: list[Column] | None = None)
     )
 
 
-def placement_counts(attribution: DataFrame, keys: list[str] | tuple[str, ...] = ("referrer", "ad_id")) -> DataFrame:
+def placement_counts(attribution: DataFrame, keys: list[str] | tuple[str, ...] = ("referrer", "ad_id"), extra_aggs: tuple[Column, ...] | list[Column] = ()) -> DataFrame:
     """Per group: total clicks, ids with no click, and the click rate.
 
     The rate is clicks / (clicks + unclicked ids), 0.0 when both are zero. A
@@ -193,7 +194,7 @@ def placement_counts(attribution: DataFrame, keys: list[str] | tuple[str, ...] =
     """
     return (
         attribution.groupBy(*keys)
-        .agg(F.sum("clicks").alias("clicks"), F.count_if(F.col("clicks") == 0).alias("unclicked"))
+        .agg(F.sum("clicks").alias("clicks"), F.count_if(F.col("clicks") == 0).alias("unclicked"), *extra_aggs)
         .withColumn("rate", click_rate("clicks", "unclicked"))
     )
 

@@ -182,8 +182,8 @@ def boolean_search(queries: DataFrame, counts: DataFrame) -> DataFrame:
     with an equi-join on (term, file_name); a common word in a query never
     fans out over all the files that hold it.
     """
-    pairs = counts.select("token", "file_name")
     terms = query_terms(queries)
+    pairs = counts.select("token", "file_name").join(terms.select(F.col("term").alias("token")).distinct(), "token", "left_semi")
     n_terms = terms.groupBy("query_id").agg(F.count(F.lit(1)).alias("_n"))
     frequency = pairs.groupBy("token").agg(F.count(F.lit(1)).alias("n"))
     anchors = rarest_terms(terms, frequency).where(F.col("n") > 0)

@@ -14,15 +14,16 @@ from __future__ import annotations
 
 import math
 
-import numpy as np
-
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, Normalizer, OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import IDF, HashingTF, Normalizer, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Dimensions to which tokens are hashed for clustering.
+HASHED_TERMS = 1 << 14
+
 # Shift applied before the asymptotic series; accurate to about 1e-13 beyond 8.
 _SHIFT = 8
 _HALF_LOG_2PI = 0.5 * math.log(2 * math.pi)
@@ -90,33 +91,41 @@ def _objective(hist: DataFrame, alpha: float, beta: float, sums: list[Column]) -
     return tuple(float(v) for v in row)
 
 
-# Beyond this prior strength the fit is indistinguishable from a plain binomial.
-_MAX_STRENGTH = 1e9
+def _best_start(hist: DataFrame, rates: list[float]) -> tuple[float, float, float]:
+    """(log-likelihood, alpha, beta) of the best of many priors, compared in one aggregate."""
+    priors = [(0, rate * 2.0**j, (1 - rate) * 2.0**j) for rate in rates for j in range(-8, 25)]
+    table = hist.sparkSession.createDataFrame(priors, "_g int, a double, b double")
+    keyed = hist if "_g" in hist.columns else hist.withColumn("_g", F.lit(0))
+    scored = keyed.join(F.broadcast(table), "_g").groupBy("a", "b").agg(_objective_columns()[0].alias("ll"))
+    return max(tuple(r) for r in scored.select("ll", "a", "b").collect())
 
 
 def fit_beta_binomial(hist: DataFrame, max_steps: int = 200) -> tuple[float, float] | None:
     """(alpha, beta) maximising the beta-binomial likelihood, or None if no finite maximum.
 
-    ``hist`` is ``k, n, c``: c placements with k successes in n trials. Newton
-    steps are taken in (ln alpha, ln beta) with backtracking; the search stops
-    when a step changes both parameters by less than a relative 1e-10. When
-    the data is no more spread than a binomial (see ``_overdispersion_from_sums``), or
-    the search runs off to alpha + beta at 0 or infinity, there is no finite
-    maximiser and None is returned.
+    ``hist`` is ``k, n, c``: c placements with k successes in n trials. The
+    search starts from the best of many prior strengths and takes Newton steps
+    in (ln alpha, ln beta) with backtracking, until a step changes both by less
+    than a relative 1e-10. There is no finite maximiser when no prior fits
+    better than one common rate for all placements (an infinitely strong prior),
+    or when every placement has only successes or only failures (an infinitely
+    weak one). A search that does not settle raises an error.
     """
     k, n, c = F.col("k").cast("double"), F.col("n").cast("double"), F.col("c").cast("double")
-    totals = hist.agg(
+    totals = hist.where("n > 0").agg(
         F.sum(c * k), F.sum(c * n), F.sum(c),
         F.sum(c * k * (k - 1)), F.sum(c * (n - k) * (n - k - 1)), F.sum(c * n * (n - 1)),
+        F.sum(c * k / n), F.count_if((k > 0) & (k < n)),
     ).first()
-    if not totals[2] or not totals[0] or totals[0] == totals[1]:
+    if not totals[2] or not totals[0] or totals[0] == totals[1] or not totals[7]:
         return None
     p = totals[0] / totals[1]
-    if _overdispersion_from_sums(p, totals[3], totals[4], totals[5]) <= 0:
+    common_rate = totals[0] * math.log(p) + (totals[1] - totals[0]) * math.log1p(-p)
+    start = _best_start(hist, [p, totals[6] / totals[2]])
+    if start[0] <= common_rate and _overdispersion_from_sums(p, totals[3], totals[4], totals[5]) <= 0:
         return None
     sums = _objective_columns()
-    # Start at the pooled rate with a prior worth one trial.
-    u, v = math.log(p), math.log1p(-p)
+    u, v = math.log(start[1]), math.log(start[2])
     ll, ga, gb, haa, hbb, hab = _objective(hist, math.exp(u), math.exp(v), sums)
     for _ in range(max_steps):
         a, b = math.exp(u), math.exp(v)
@@ -139,13 +148,9 @@ def fit_beta_binomial(hist: DataFrame, max_steps: int = 200) -> tuple[float, flo
             step /= 2
         u, v = nu, nv
         ll, ga, gb, haa, hbb, hab = cand
-        if math.exp(u) + math.exp(v) > _MAX_STRENGTH:
-            return None
         if abs(step * du) < 1e-10 and abs(step * dv) < 1e-10:
-            break
-    if math.exp(u) + math.exp(v) < 1e-9:
-        return None
-    return math.exp(u), math.exp(v)
+            return math.exp(u), math.exp(v)
+    raise ArithmeticError(f"the prior did not settle in {max_steps} steps")
 
 
 def _overdispersion_from_sums(p: float, kk: float, mm: float, nn: float) -> float:
@@ -172,24 +177,27 @@ def click_model_pipeline(reg: float = 0.01) -> Pipeline:
     )
 
 
-def cluster_documents(doc_tokens: DataFrame, k: int, seed: int = 7, top_terms: int = 5) -> tuple[DataFrame, list[list[str]]]:
-    """k-means with cosine distance over TF-IDF vectors of ``path, tokens``.
+def cluster_documents(doc_tokens: DataFrame, k: int, seed: int = 7, top_terms: int = 5) -> tuple[DataFrame, DataFrame]:
+    """k-means with cosine distance over hashed TF-IDF vectors of ``path, tokens``.
 
-    Returns the per-document assignment and the strongest terms of each centre.
+    Returns the cluster of each document, and ``cluster, top_terms`` with the
+    terms of the greatest total weight. Tokens are hashed to dimensions, so
+    every token counts and no vocabulary is gathered in one place.
     """
-    cv = CountVectorizer(inputCol="tokens", outputCol="tf", minDF=2.0)
-    cv_model = cv.fit(doc_tokens)
-    tf = cv_model.transform(doc_tokens)
-    idf = IDF(inputCol="tf", outputCol="tfidf").fit(tf)
+    tf = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=HASHED_TERMS).transform(doc_tokens)
+    weighted = IDF(inputCol="tf", outputCol="tfidf").fit(tf).transform(tf).withColumn("_bias", F.lit(1e-3))
     # A small constant dimension gives files without any distinguishing term
     # a direction of their own, since cosine distance needs non-zero vectors.
-    weighted = idf.transform(tf).withColumn("_bias", F.lit(1e-3))
     joined = VectorAssembler(inputCols=["tfidf", "_bias"], outputCol="_v").transform(weighted)
     vec = Normalizer(inputCol="_v", outputCol="features").transform(joined)
     model = KMeans(k=k, seed=seed, distanceMeasure="cosine", featuresCol="features", predictionCol="cluster").fit(vec)
-    vocab = cv_model.vocabulary
-    terms = []
-    for centre in model.clusterCenters():
-        order = np.argsort(-centre[: len(vocab)], kind="stable")[:top_terms]
-        terms.append([vocab[i] for i in order if i < len(vocab) and centre[i] > 0])
-    return model.transform(vec).select("path", "cluster"), terms
+    assigned = model.transform(vec).select("path", "cluster")
+
+    counts = doc_tokens.select("path", F.explode("tokens").alias("term")).groupBy("path", "term").agg(F.count("*").alias("n"))
+    documents = counts.groupBy("term").agg(F.count("*").alias("df"))
+    weight = F.sum("n") * F.log((F.lit(doc_tokens.count()) + 1) / (F.first("df") + 1))
+    strengths = counts.join(assigned, "path").join(documents, "term").groupBy("cluster", "term").agg(weight.alias("weight"))
+    order = Window.partitionBy("cluster").orderBy(F.desc("weight"), "term")
+    best = strengths.where("weight > 0").withColumn("place", F.row_number().over(order)).where(F.col("place") <= top_terms)
+    listed = best.groupBy("cluster").agg(F.sort_array(F.collect_list(F.struct("place", "term"))).alias("found"))
+    return assigned, listed.select("cluster", F.col("found.term").alias("top_terms"))

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickindex.session import checkpoint_root
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
@@ -27,24 +29,18 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "row_no") -> Dat
     """``df`` sorted by ``order`` with a 1-based consecutive ``name`` column.
 
     ``order`` must be a total order (no ties) for the numbering to be
-    deterministic. The per-partition counts table has one row per partition,
-    so broadcasting it is bounded by the partition count, not by the data.
+    deterministic. The sorted rows are stored once: a second sort for the
+    counts could cut the ranges elsewhere. The table of row counts has one row
+    per partition, so broadcasting it is bounded by the partition count.
     """
-    ordered = df.orderBy(*order).withColumn("_rid", F.monotonically_increasing_id())
-    ordered = ordered.withColumn("_part", F.shiftright("_rid", _LOCAL_BITS)).withColumn(
-        "_local", F.col("_rid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
-    )
-    counts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_part",
-        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("_n")).alias(
-            "_offset"
-        ),
-    )
-    numbered = ordered.join(F.broadcast(offsets), "_part").withColumn(
-        name, (F.col("_offset") + F.col("_local") + F.lit(1)).cast("bigint")
-    )
-    return numbered.drop("_rid", "_part", "_local", "_offset").orderBy(name)
+    checkpoint_root(df.sparkSession)
+    ordered = df.orderBy(*order).withColumn("_rid", F.monotonically_increasing_id()).checkpoint(eager=True)
+    part, local = F.shiftright("_rid", _LOCAL_BITS), F.col("_rid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
+    counts = ordered.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    numbered = ordered.withColumn("_part", part).join(F.broadcast(offsets), "_part")
+    return numbered.withColumn(name, (F.col("_offset") + local + 1).cast("bigint")).drop("_rid", "_part", "_offset")
 
 
 def top_rows(df: DataFrame, order: list[Column], n: int, name: str = "rank") -> DataFrame:

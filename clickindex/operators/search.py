@@ -21,11 +21,16 @@ def _top_by_score(scored: DataFrame, top: int) -> DataFrame:
     return scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
 
 
+def _total(weight: str) -> F.Column:
+    """A sum that does not depend on the order of its terms, so equal files score alike."""
+    return F.sum(F.col(weight).cast("decimal(38,18)")).cast("double")
+
+
 def _scores(terms: DataFrame, weights: DataFrame) -> DataFrame:
     return (
         terms.join(weights.select(F.col("token").alias("term"), "path", "tfidf"), "term")
         .groupBy("query_id", "path")
-        .agg(F.sum("tfidf").alias("score"))
+        .agg(_total("tfidf").alias("score"))
         .where(F.col("score") > 0)
     )
 
@@ -67,7 +72,7 @@ def ranked_search(queries: DataFrame, weights: DataFrame, top: int = TOP_FILES,
         candidates.join(terms, "query_id")
         .join(weights.select("path", F.col("token").alias("term"), "tfidf"), ["path", "term"])
         .groupBy("query_id", "path")
-        .agg(F.sum("tfidf").alias("score"))
+        .agg(_total("tfidf").alias("score"))
         .where(F.col("score") > 0)
     )
     best = _top_by_score(exact, top)
@@ -92,8 +97,9 @@ def phrase_search(queries: DataFrame, occurrences: DataFrame) -> DataFrame:
     term of the query sits at its offset from the start, which is checked
     with an equi-join on (path, position, token). Overlapping matches count.
     """
-    occ = occurrences.select("path", "token_no", "token")
     terms = query_terms(queries, keep_order=True)
+    # Tokens that no query holds are dropped before anything is shuffled by file.
+    occ = occurrences.select("path", "token_no", "token").join(terms.select(F.col("term").alias("token")).distinct(), "token", "left_semi")
     n_terms = terms.groupBy("query_id").agg(F.count(F.lit(1)).alias("_n"))
     frequency = occ.groupBy("token").agg(F.count(F.lit(1)).alias("n"))
     anchors = rarest_terms(terms, frequency).where(F.col("n") > 0)

@@ -25,6 +25,7 @@ from clickindex.functions.adlog import (
 )
 from clickindex.operators import adevents as ae
 from clickindex.operators.ordering import number_rows, top_rows
+from clickindex.session import fresh_work_dir
 from clickindex.sources.tables import read_ad_logs
 
 _EVENT_KEYS = ["log", "seq", "impression_id", "referrer", "ad_id", "is_impression", "parse_status"]
@@ -109,14 +110,18 @@ def click_rate_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The report as text lines ``label<TAB>rate_text``, numbered in file order.
 
     Lines are ordered by label as UTF-8 bytes; placements sharing a label stay
-    separate and are ordered by referrer, then ad id, nulls first.
+    separate and are ordered by referrer, then ad id, nulls first. The lines are
+    also written as one text file, in that order, to the work folder.
     """
     report = ae.with_report_text(_report(spark, tables_dir))
     text = report.select(
         "label", "referrer", "ad_id", F.concat_ws("\t", "label", "rate_text").alias("text")
     )
     numbered = number_rows(text, [F.col("label"), F.col("referrer").asc_nulls_first(), F.col("ad_id").asc_nulls_first()])
-    return numbered.select(F.col("row_no").alias("line_no"), "text")
+    lines = numbered.select(F.col("row_no").alias("line_no"), "text")
+    in_order = lines.repartition(1).sortWithinPartitions("line_no").select("text")
+    in_order.write.text(fresh_work_dir(spark, "click-rate-report"))
+    return lines
 
 
 def ctr_by_referrer(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -410,11 +415,8 @@ def ctr_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     dated = attribution.where(~F.col("is_orphan")).withColumn(
         "hour", F.pmod(F.floor(F.unix_seconds("first_ts") / 3600), F.lit(24)).cast("int")
     )
-    report = ae.placement_counts(dated, ["hour"])
-    ids = dated.groupBy("hour").agg(F.count(F.lit(1)).alias("ids"))
-    return report.join(ids, report["hour"].eqNullSafe(ids["hour"])).select(
-        report["hour"], "ids", "clicks", "unclicked", "rate"
-    )
+    report = ae.placement_counts(dated, ["hour"], [F.count(F.lit(1)).alias("ids")])
+    return report.select("hour", "ids", "clicks", "unclicked", "rate")
 
 
 def referrer_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -444,9 +446,12 @@ DISTINCT_IDS_LG_K = 14
 
 
 def approx_distinct_impressions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Approximate distinct impression ids per placement, from mergeable HLL sketches."""
+    """Approximate distinct impression ids per placement, from mergeable HLL sketches.
+
+    Hashes of the ids are counted, since a sketch leaves out empty text.
+    """
     return _ok_impressions(spark, tables_dir).groupBy("referrer", "ad_id").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("impression_id", DISTINCT_IDS_LG_K)).alias("approx_ids")
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("impression_id"), DISTINCT_IDS_LG_K)).alias("approx_ids")
     )
 
 

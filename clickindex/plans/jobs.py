@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickindex.functions.text import tokens
+from clickindex.functions.text import line_tokens
 from clickindex.operators import adevents as ae
 from clickindex.operators import corpus as C
 from clickindex.sources.sinks import write_kv_text
@@ -33,8 +33,8 @@ def run_click_rate(spark: SparkSession, impressions_path: str, clicks_path: str,
     cols = ["impression_id", "referrer", "ad_id", "is_impression", "parse_status"]
     events = ae.parsed_once(ae.parse_ad_events(lines).select(*cols))
     report = ae.with_report_text(ae.placement_counts(ae.attribute_clicks(events)))
-    ordered = report.orderBy("label", F.col("referrer").asc_nulls_first(), F.col("ad_id").asc_nulls_first())
-    write_kv_text(ordered, "label", "rate_text", output_path, single_file=True)
+    order = ["label", F.col("referrer").asc_nulls_first(), F.col("ad_id").asc_nulls_first()]
+    write_kv_text(report, "label", "rate_text", output_path, order)
     return report
 
 
@@ -44,7 +44,7 @@ def run_inverted_index(spark: SparkSession, input_path: str, output_path: str) -
     Returns the index that was written.
     """
     lines = read_corpus(spark, input_path)
-    occurrences = lines.select("file_name", F.explode(tokens("line")).alias("token"))
+    occurrences = lines.select("file_name", F.explode(line_tokens("line")).alias("token"))
     index = C.posting_lists(C.posting_counts(occurrences))
     write_kv_text(index.orderBy("token"), "token", "postings_text", output_path)
     return index

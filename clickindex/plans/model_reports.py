@@ -31,7 +31,7 @@ def smoothed_ctr(spark: SparkSession, tables_dir: str) -> DataFrame:
     checkpoint_root(spark)
     events = ae.events_by_line(read_ad_logs(spark, tables_dir), _EVENT_KEYS)
     report = ae.placement_counts(ae.attribute_clicks(events)).where(
-        ~((F.col("referrer") == "") & (F.col("ad_id") == ""))
+        ~(F.col("referrer").eqNullSafe("") & F.col("ad_id").eqNullSafe(""))
     ).select("referrer", "ad_id", F.col("clicks").alias("k"), (F.col("clicks") + F.col("unclicked")).alias("n"))
     # The report is read by every Newton step; cut its lineage once.
     report = report.checkpoint(eager=True)
@@ -84,6 +84,8 @@ def click_model(spark: SparkSession, tables_dir: str, train_share: int = 8) -> D
         F.coalesce(F.col("hour").cast("string"), F.lit("none")).alias("hour_f"),
         F.col("clicked").cast("double").alias("label"),
     )
+    checkpoint_root(spark)
+    features = features.checkpoint(eager=True)
     model = click_model_pipeline().fit(features.where(~F.col("held_out")))
     scored = model.transform(features)
     return scored.select(
@@ -95,18 +97,17 @@ def click_model(spark: SparkSession, tables_dir: str, train_share: int = 8) -> D
 def document_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readable files grouped into topical clusters by k-means over TF-IDF.
 
-    k grows with the square root of the number of files (sqrt(N / 2), between
-    2 and 64). Each file gets its cluster, the cluster's size and the
+    k grows with the square root of the number of files (sqrt(N / 2), at least
+    2). Each file gets its cluster, the cluster's size and the
     cluster's strongest terms.
     """
     files = C.readable_files(read_corpus_files(spark, tables_dir))
     docs = files.select("path", tokens("content").alias("tokens")).where(F.size("tokens") > 0)
     n = docs.count()
-    k = int(min(64, max(2, round(math.sqrt(n / 2)))))
+    k = max(2, round(math.sqrt(n / 2)))
     assigned, terms = cluster_documents(docs, k)
-    term_rows = spark.createDataFrame([(i, t) for i, t in enumerate(terms)], "cluster int, top_terms array<string>")
     sizes = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return assigned.join(sizes, "cluster").join(F.broadcast(term_rows), "cluster", "left").select(
+    return assigned.join(sizes, "cluster").join(terms, "cluster", "left").select(
         "path", "cluster", "cluster_size", "top_terms"
     )
 

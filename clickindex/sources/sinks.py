@@ -11,19 +11,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def write_kv_text(df: DataFrame, key: Column | str, value: Column | str, path: str, single_file: bool = False) -> None:
+def write_kv_text(df: DataFrame, key: Column | str, value: Column | str, path: str, order: list[Column | str] | None = None) -> None:
     """Write unquoted ``key<TAB>value`` lines in the order of ``df``.
 
     Fails if ``path`` exists. Nulls are written as empty text so the tab is
-    never lost. With ``single_file`` the ordered rows go to one part file;
-    otherwise each range partition writes its own part, and the part files in
-    name order hold the rows in order.
+    never lost. With ``order`` all rows are sorted into one part file; otherwise
+    each range partition writes its own part, and the part files in name order
+    hold the rows in order.
     """
     k = F.col(key) if isinstance(key, str) else key
     v = F.col(value) if isinstance(value, str) else value
+    if order is not None:
+        df = df.repartition(1).sortWithinPartitions(*order)
     lines = df.select(F.concat(F.coalesce(k.cast("string"), F.lit("")), F.lit("\t"), F.coalesce(v.cast("string"), F.lit(""))).alias("value"))
-    if single_file:
-        lines = lines.coalesce(1)
     lines.write.mode("errorifexists").text(path)
 
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickindex.functions.text import is_readable_path
+
 
 def _paths(paths: tuple[str, ...]) -> list[str]:
     if not paths:
@@ -31,15 +33,31 @@ def decoded_file_name(encoded: Column) -> Column:
     return F.url_decode(F.regexp_replace(encoded, r"\+", "%2B"))
 
 
+def _readable(df: DataFrame, root: str) -> DataFrame:
+    """Drop files with a hidden name below the input path.
+
+    Spark itself skips such names, but not those that hold a ``=``. Of a glob
+    only the file names are tested, since its own folders are wanted.
+    """
+    path = decoded_file_name(F.col("_metadata.file_path"))
+    top = df.sparkSession._jvm.org.apache.hadoop.fs.Path(root).toUri().getPath()
+    if any(c in root for c in "*?[{"):
+        below = F.substring_index(path, "/", -1)
+    else:
+        below = F.element_at(F.split(path, F.lit(f"\\Q{top}\\E"), 2), -1)
+    single = path.endswith(top)
+    return df.where(single | is_readable_path(below))
+
+
 def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
     """One row per line: ``line``. A path given twice is read twice."""
-    return _each(lambda p: spark.read.text(p, recursiveFileLookup=True), paths).select(F.col("value").alias("line"))
+    return _each(lambda p: _readable(spark.read.text(p, recursiveFileLookup=True), p), paths).select(F.col("value").alias("line"))
 
 
 def read_corpus(spark: SparkSession, *paths: str) -> DataFrame:
     """One row per line with its file: ``path, file_name, line``."""
     def one(p: str) -> DataFrame:
-        return spark.read.text(p, recursiveFileLookup=True).select(
+        return _readable(spark.read.text(p, recursiveFileLookup=True), p).select(
             decoded_file_name(F.col("_metadata.file_path")).alias("path"),
             decoded_file_name(F.col("_metadata.file_name")).alias("file_name"),
             F.col("value").alias("line"),
@@ -54,7 +72,7 @@ def read_whole_files(spark: SparkSession, *paths: str) -> DataFrame:
     Each file is one row, so a file must fit in a single value (under 2 GB).
     """
     def one(p: str) -> DataFrame:
-        return spark.read.text(p, wholetext=True, recursiveFileLookup=True).select(
+        return _readable(spark.read.text(p, wholetext=True, recursiveFileLookup=True), p).select(
             decoded_file_name(F.col("_metadata.file_path")).alias("path"), F.col("value").alias("content")
         )
 

@@ -237,3 +237,26 @@ def test_click_rate_job_reads_gzip_logs(spark, scratch):
     clk = write_lines(f"{scratch}/plain", "clicks.log", CLICKS)
     run_click_rate(spark, f"{scratch}/gz/impressions.log.gz", clk, f"{scratch}/out")
     assert read_report(f"{scratch}/out") == EXPECTED_REPORT
+
+
+def test_numbers_keep_the_text_of_the_payload(spark):
+    # Made-up lines whose fields are JSON numbers or text that looks like one.
+    written = ["1.50", "1e5", "-0", "12", '"1.50"', "0", "1.5", "2E-3"]
+    lines = [(f'{{"impressionId": {x}, "adId":{x}, "referrer":"r"}}',) for x in written]
+    out = ae.parse_ad_events(spark.createDataFrame(lines, "line string")).select("impression_id", "ad_id").collect()
+    assert [(r.impression_id, r.ad_id) for r in out] == [(x.strip('"'), x.strip('"')) for x in written]
+
+
+def test_event_times_out_of_range_are_null(spark):
+    # A made-up line with nanoseconds where milliseconds are due.
+    lines = [('{"impressionId":"a","ts":1772409619815000000}',), ('{"impressionId":"a","ts":1772409619815}',)]
+    out = ae.parse_ad_events(spark.createDataFrame(lines, "line string"), with_event_time=True).collect()
+    assert out[0].event_ts is None and out[0].parse_status == "ok" and out[1].event_ts is not None
+
+
+def test_approximate_ids_count_an_empty_id(spark, scratch):
+    rows = [("impression_log", i, "f", None, '{"impressionId":"%s","referrer":"r","adId":"a"}' % x) for i, x in enumerate(["", "x", "y"])]
+    logs = spark.createDataFrame(rows, "log string, seq bigint, log_file string, ingested_at timestamp, line string").drop("log")
+    logs.write.parquet(f"{scratch}/impression_log.parquet")
+    logs.limit(0).write.parquet(f"{scratch}/click_log.parquet")
+    assert [r.approx_ids for r in R.approx_distinct_impressions(spark, scratch).collect()] == [3]

@@ -40,6 +40,8 @@ def corpus_dir(scratch):
     write_bytes(f"{root}/_skip", b"hidden words")
     write_bytes(f"{root}/.skip", b"hidden words")
     write_bytes(f"{root}/_temporary/c.txt", b"hidden words")
+    write_bytes(f"{root}/_a=b.txt", b"hidden words")
+    write_bytes(f"{root}/_d=1/f.txt", b"hidden words")
     return root
 
 
@@ -69,6 +71,13 @@ def test_text_sources_skip_hidden_files(spark, corpus_dir):
     assert read_lines(spark, corpus_dir, corpus_dir).count() == 2 * read_lines(spark, corpus_dir).count()
 
 
+def test_index_drops_a_mark_only_at_the_start_of_a_file(spark, scratch):
+    root = os.path.join(scratch, "marks")
+    write_bytes(f"{root}/a.txt", b"\xef\xbb\xbfone\n\xef\xbb\xbftwo\n")
+    run_inverted_index(spark, root, os.path.join(scratch, "marks-index"))
+    assert read_parts(os.path.join(scratch, "marks-index")) == ["one\ta.txt ", "\ufefftwo\ta.txt "]
+
+
 LOG_SCHEMA = "log string, seq bigint, log_file string, ingested_at timestamp, line string"
 
 

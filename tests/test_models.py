@@ -139,3 +139,29 @@ def test_placement_rate_intervals_hold_their_rate(spark, odd_dir):
         assert math.isclose(r.posterior_rate, s.smoothed_rate, rel_tol=1e-12)
         assert math.isclose(r.lower, max(0.0, mean - 1.96 * sd), rel_tol=1e-9, abs_tol=1e-12)
         assert math.isclose(r.upper, min(1.0, mean + 1.96 * sd), rel_tol=1e-9, abs_tol=1e-12)
+
+
+def test_fit_finds_a_maximum_far_from_a_common_rate(spark):
+    # Few placements with all rates apart, and one large group near a third rate.
+    rows = [(0, 6, 21), (3, 3, 25), (74, 200, 4)]
+    a, b = fit_beta_binomial(spark.createDataFrame(rows, "k bigint, n bigint, c bigint"))
+    a_ref, b_ref = independent_fit(rows)
+    assert math.isclose(a, a_ref, rel_tol=1e-3) and math.isclose(b, b_ref, rel_tol=1e-3)
+
+
+def test_smoothed_ctr_keeps_placements_with_null_fields(spark, odd_dir):
+    from clickindex.plans.ad_reports import click_through_rate
+
+    keys = {(r.referrer, r.ad_id) for r in M.smoothed_ctr(spark, odd_dir).collect()}
+    assert keys == {(r.referrer, r.ad_id) for r in click_through_rate(spark, odd_dir).collect()} - {("", "")}
+
+
+def test_clusters_use_rare_tokens_of_a_large_vocabulary(spark):
+    # 300,000 filler tokens besides the two that tell the small files apart.
+    filler = spark.range(3).selectExpr("concat('f', id) path", "transform(sequence(0, 99999), i -> concat('w', id * 100000 + i)) tokens")
+    told = spark.range(40).selectExpr("concat(if(id % 2 = 0, 'x', 'y'), id) path", "array_repeat(if(id % 2 = 0, 'zleft', 'zright'), 5) tokens")
+    assigned, terms = cluster_documents(told.union(filler), 5)
+    found = {r.cluster: r.top_terms for r in terms.collect()}
+    where = {r.path: r.cluster for r in assigned.collect()}
+    assert where["x0"] != where["y1"]
+    assert found[where["x0"]][0] == "zleft" and found[where["y1"]][0] == "zright"

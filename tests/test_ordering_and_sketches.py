@@ -48,3 +48,10 @@ def test_frequent_tokens_bounds_hold_with_few_counters(spark):
             assert tok not in got
     for tok, est in got.items():
         assert counts[tok] - n / (k + 1) <= est <= counts[tok]
+
+
+def test_number_rows_numbers_wide_rows_once(spark):
+    df = spark.range(2_000_000).selectExpr("xxhash64(id) k", "repeat(cast(id as string), 8) text").repartition(16)
+    out = number_rows(df, [F.col("k")])
+    low, high, n = out.agg(F.min("row_no"), F.max("row_no"), F.countDistinct("row_no")).first()
+    assert (low, high, n) == (1, 2_000_000, 2_000_000)
