@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from clickindex.llm.storage import read_range
+from clickindex.llm.storage import read_range, spread_ranges
 from clickindex.session import fresh_work_dir
 
 #: Tokens searched at once.
@@ -50,8 +50,7 @@ def token_documents(
                 )
 
     found = fresh_work_dir(spark, "separators")
-    spread = blocks.repartition("path", "first")
-    spread.mapInArrow(search, "path string, first bigint, ends array<bigint>").write.parquet(found)
+    spread_ranges(blocks, "path", "first").mapInArrow(search, "path string, first bigint, ends array<bigint>").write.parquet(found)
     table = spark.read.parquet(found)
     # One small row for each block is enough to carry figures from block to block.
     earlier = Window.partitionBy("path").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)

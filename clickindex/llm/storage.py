@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 
 from pyarrow import fs
+from pyspark.sql import DataFrame
 
 
 def open_store(path: str) -> tuple[fs.FileSystem, str]:
@@ -16,6 +17,15 @@ def open_store(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub(r"^file:/+", "file:///", path))
 
 
+def spread_ranges(ranges: DataFrame, *keys: str) -> DataFrame:
+    """Deal out rows that name byte ranges.
+
+    The rows are tiny, and Spark would gather them in one task by their size; a
+    given number of partitions keeps the reads apart.
+    """
+    return ranges.repartition(int(ranges.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def read_range(path: str, start: int, size: int) -> bytes:
     """``size`` bytes of a file from ``start`` on, fewer at its end."""
     store, inner = open_store(path)

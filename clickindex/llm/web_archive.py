@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickindex.llm.storage import open_store, read_range
+from clickindex.llm.storage import open_store, read_range, spread_ranges
 from clickindex.llm.zip_directory import list_members
 from clickindex.session import fresh_work_dir
 from clickindex.sources.tables import read_table
@@ -179,7 +179,7 @@ def read_records(ranges: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def read_packages(packages: DataFrame) -> DataFrame:
     """All records of the packages in column ``path``, as ``RECORDS_TYPE``."""
     ranges = packages.select("path").mapInArrow(record_ranges, "path string, start bigint, size bigint")
-    return ranges.repartition("path", "start").mapInArrow(read_records, RECORDS_TYPE)
+    return spread_ranges(ranges, "path", "start").mapInArrow(read_records, RECORDS_TYPE)
 
 
 def archive_report(spark: SparkSession, tables_dir: str) -> DataFrame:
