@@ -96,6 +96,8 @@ def plan_blocks(blocks: pd.DataFrame, weights: Sequence[float], total_share: flo
     ``source_size`` and ``target`` and the list ``shards``, with one entry for
     each time that the block is taken.
     """
+    if blocks.empty:
+        return blocks.assign(source_size=0, target=0.0, shards=None)
     rng = np.random.default_rng(seed)
     # Text order of UTF-8 and of code points agree; the null source comes last.
     names = sorted(blocks["source"].dropna().unique()) + [None] * int(blocks["source"].isna().any())
@@ -117,7 +119,7 @@ def plan_blocks(blocks: pd.DataFrame, weights: Sequence[float], total_share: flo
         for block, shard in zip(sequence.astype(int), shard_of):
             chosen[block].append(int(shard))
         planned.append(group.assign(source_size=sizes[i], target=targets[i], shards=chosen))
-    return pd.concat(planned) if planned else blocks.assign(source_size=0, target=0.0, shards=None)
+    return pd.concat(planned)
 
 
 def plan_mixture(
