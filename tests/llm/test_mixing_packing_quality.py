@@ -77,7 +77,7 @@ def test_rules_reject_what_they_learned_on_held_out_rows():
 
 def test_good_documents_stay(spark):
     # Made-up prose, and made-up junk full of symbols; every second document has a label.
-    words = "concat_ws(' ', transform(sequence(1, 80), i -> concat(char(97 + (i * 7 + id) % 26), 'ord', i * id)))"
+    words = "concat_ws(' ', transform(sequence(1, 80), i -> concat(char(97 + (i * 7 + id) % 26), 'ord', i * (id + 1))))"
     docs = spark.range(400).selectExpr("id doc_id", f"if(id % 4 < 2, {words}, replace({words}, 'ord', '#*')) text", "'s' stats")
     labels = docs.where("doc_id % 2 = 0").selectExpr("doc_id", "if(doc_id % 4 < 2, 1, 0) quality")
     kept = keep_good_documents(docs.union(spark.createDataFrame([(1000, None, "s")], "doc_id long, text string, stats string")), labels)
