@@ -96,13 +96,21 @@ def hourly_traffic(rows: DataFrame) -> DataFrame:
     )
 
 
+def newest_hours(parts: DataFrame) -> DataFrame:
+    """The last counts stored for each hour and log."""
+    counts = ["version", "impression_lines", "click_lines"]
+    return parts.groupBy("window_start", "log").agg(F.max(F.struct(*counts)).alias("last")).select(
+        "window_start", "log", *[F.col(f"last.{c}").alias(c) for c in counts]
+    )
+
+
 def start_hourly_traffic_stream(spark: SparkSession, source_dir: str, work_dir: str) -> StreamingQuery:
     """Count lines per hour of event time as they stream in.
 
     Copies of a line share its arrival time, so they are dropped with a
     de-duplication bounded by a one-hour watermark on arrival time. Counts
-    per hour are emitted in update mode and upserted into the stored table;
-    the number of hour groups is bounded by the time span of the data.
+    per hour are emitted in update mode; each micro-batch stores the hours that
+    it changed, and the last counts of an hour are its result.
     """
     state = VersionedState(spark, f"{work_dir}/state")
     rows = (
@@ -117,21 +125,15 @@ def start_hourly_traffic_stream(spark: SparkSession, source_dir: str, work_dir:
         latest = state.latest()
         if latest is not None and version <= latest:
             return
-        # The micro-batch runs the stateful aggregation; write it once and
-        # merge from the written copy so it is never computed twice.
-        updated = state.write("updates", version, batch)
-        old = state.read("hours", latest) if latest is not None else None
-        merged = updated if old is None else old.join(
-            updated.select("window_start", "log"), ["window_start", "log"], "left_anti"
-        ).unionByName(updated)
-        state.write("hours", version, merged)
+        state.write("hours", version, batch.withColumn("version", F.lit(version)))
         state.mark_applied(version)
+        state.fold("hours", newest_hours)
 
     return _start(counts, upsert, f"{work_dir}/checkpoint", "hourly_traffic_stream", output_mode="update")
 
 
 def hourly_traffic_report(spark: SparkSession, work_dir: str) -> DataFrame:
-    return VersionedState(spark, f"{work_dir}/state").read("hours").select(
+    return newest_hours(VersionedState(spark, f"{work_dir}/state").parts("hours")).select(
         "window_start", "log", "impression_lines", "click_lines"
     )
 
@@ -180,15 +182,18 @@ def start_bounded_attribution_stream(
             "c_id = i_id AND c_bucket = i_bucket "
             f"AND i_at >= c_at - INTERVAL {MATCH_BEFORE} AND i_at <= c_at + INTERVAL {MATCH_AFTER}"
         ),
+        "left_semi",
     ).select("c_log", "c_seq")
     state = VersionedState(spark, f"{work_dir}/matched")
 
     def keep(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        if version in set(state.applied()):
+        latest = state.latest()
+        if latest is not None and version <= latest:
             return
         state.write("keys", version, batch.distinct())
         state.mark_applied(version)
+        state.fold("keys", DataFrame.distinct)
 
     return _start(joined, keep, f"{work_dir}/checkpoint", "stream_attribution_bounded")
 
@@ -199,12 +204,7 @@ def bounded_attribution_report(spark: SparkSession, source_dir: str, work_dir: s
     Placements come from all impression lines of an id (greatest
     (referrer, ad_id)); unmatched click lines count as clicks of ('', '').
     """
-    state = VersionedState(spark, f"{work_dir}/matched")
-    versions = state.applied()
-    matched = None
-    for v in versions:
-        part = state.read("keys", v)
-        matched = part if matched is None else matched.unionByName(part)
+    matched = VersionedState(spark, f"{work_dir}/matched").parts("keys")
     lines = spark.read.schema(LOG_ROW_SCHEMA).parquet(source_dir)
     events = ae.events_by_line(lines, ["log", "seq", "impression_id", "referrer", "ad_id", "is_impression", "parse_status"])
     ok = events.where(F.col("parse_status") == STATUS_OK)
