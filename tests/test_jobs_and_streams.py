@@ -125,6 +125,22 @@ def test_incremental_click_rate_skips_a_batch_given_twice(spark, scratch, odd_di
     assert normalized(resumed.report().collect()) == normalized(expected.collect())
 
 
+def test_incremental_click_rate_adds_small_batches_and_folds_them(spark, scratch, odd_dir, monkeypatch):
+    from clickindex.operators import state
+    from clickindex.sources.tables import read_ad_logs
+
+    monkeypatch.setattr(state, "FOLD_EVERY", 2)
+    rows = read_ad_logs(spark, odd_dir)
+    job = IncrementalClickRate(spark, f"{scratch}/state")
+    for batch in range(4):
+        job.apply(batch, rows.where(F.pmod("seq", F.lit(4)) == batch))
+    assert job.state.newest("impressions-folded") is not None
+    stored = spark.read.parquet(f"{scratch}/state/impressions/v={3:012d}")
+    assert stored.count() <= rows.where("pmod(seq, 4) = 3").count()
+    expected = ae.click_through_rate(rows).select("referrer", "ad_id", "clicks", "unclicked", "rate")
+    assert normalized(job.report().collect()) == normalized(expected.collect())
+
+
 def test_incremental_index_handles_deletes_and_stale_changes(spark, scratch):
     import datetime as dt
 
