@@ -4,7 +4,8 @@ Every line is cut into character shingles. A MinHash signature, one minimum for
 each of ``BANDS * ROWS`` bins of the shingles' hashes, is read in bands; lines
 that agree in a band are candidates. Their shingle sets are compared in full, and
 lines with a Jaccard similarity of at least 3/4 are joined into components. Of each
-component only the first line stays, by document id and line number.
+component only the first line stays, by document id, row and line number. Every row
+is a document of its own, also if its id is null or repeated.
 
 Lines shorter than one shingle only equal identical lines. Lines without a word
 are never removed.
@@ -20,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickindex.llm.row_numbers import number_rows
 from clickindex.llm.set_links import POSTING_TYPE, link_sets, parity_bitmap, postings, shared_groups, shared_postings
 from clickindex.llm.words import mix
 from clickindex.session import fresh_work_dir
@@ -111,10 +113,14 @@ def _line_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _line_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        lines, rows, numbers = _lines(batch.column(1))
+        lines, rows, numbers = _lines(batch.column(2))
         if lines:
+            rows = pa.array(rows)
             yield pa.RecordBatch.from_pydict(
-                {"doc_id": batch.column(0).take(pa.array(rows)), "line": pa.array(numbers), "node": pa.array(line_ids(lines))}
+                {
+                    "row_id": batch.column(0).take(rows), "doc_id": batch.column(1).take(rows),
+                    "line": pa.array(numbers), "node": pa.array(line_ids(lines)),
+                }
             )
 
 
@@ -140,18 +146,24 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id`` and the numbers (from 0) of the ``lines`` to remove, for documents that have any.
+    """``doc_id`` and the numbers (from 0) of the ``lines`` to remove, for each row that has any.
 
-    Rows with the same id count as one document; null ids come first.
+    Rows with the same id are documents of their own; null ids come first.
     """
-    spark = docs.sparkSession
+    return _repeated_lines(number_rows(docs), id_col, text_col).select("doc_id", "lines")
+
+
+def _repeated_lines(numbered: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``row_id``, ``doc_id`` and ``lines`` for the rows of ``number_rows`` that have lines to remove."""
+    spark = numbered.sparkSession
     folder = fresh_work_dir(spark, "lines")
 
     def stored(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    source = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
+    row = F.col("row")
+    source = numbered.select("row_id", row[id_col].cast("bigint").alias("doc_id"), row[text_col].alias("text"))
     shared = stored(shared_postings(source.select("text").mapInArrow(_index, POSTING_TYPE)), "shared")
     groups = stored(shared_groups(shared), "groups")
     active = stored(groups.select("node").distinct(), "active")
@@ -162,12 +174,13 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     nodes = stored(described, "nodes")
     roots = link_sets(groups, nodes, lambda asked: nodes.select("node", "members").join(asked, "node"), _line_sets)
 
-    places = stored(source.mapInArrow(_line_places, "doc_id bigint, line bigint, node bigint"), "places")
+    places = stored(source.mapInArrow(_line_places, "row_id bigint, doc_id bigint, line bigint, node bigint"), "places")
     same = F.coalesce("root", "node")
-    placed = places.join(roots, "node", "left").select("doc_id", "line", same.alias("root"))
-    first = placed.groupBy("root").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    again = placed.join(first, "root").where(~F.struct("doc_id", "line").eqNullSafe(F.col("first")))
-    return again.groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("lines"))
+    place = F.struct("doc_id", "row_id", "line")
+    placed = places.join(roots, "node", "left").select("row_id", "doc_id", "line", same.alias("root"))
+    first = placed.groupBy("root").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+    again = placed.join(first, "root").where(~place.eqNullSafe(F.col("first")))
+    return again.groupBy("row_id").agg(F.first("doc_id").alias("doc_id"), F.sort_array(F.collect_set("line")).alias("lines"))
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -176,19 +189,18 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     A document whose every line with a word is a repetition holds nothing of
     its own and is left out. Null texts stay null.
     """
-    found = repeated_lines(docs).select(F.col("doc_id").alias("found_id"), F.col("lines").alias("found_lines"))
-    rows = docs.select(F.struct("*").alias("row")).join(found, F.col("row.doc_id").eqNullSafe(F.col("found_id")), "left")
-    kept = F.filter(F.split("row.text", "\n"), lambda _, i: ~F.array_contains("found_lines", i.cast("bigint")))
-    text = F.when(F.col("found_id").isNull() | F.col("found_lines").isNull(), F.col("row.text")).otherwise(F.array_join(kept, "\n"))
-    rows = rows.withColumn("text", text).where("found_lines is null or text rlike '[^\\\\x20\\\\x09-\\\\x0D]'")
+    numbered = number_rows(docs)
+    rows = numbered.join(_repeated_lines(numbered).select("row_id", "lines"), "row_id", "left")
+    kept = F.filter(F.split("row.text", "\n"), lambda _, i: ~F.array_contains("lines", i.cast("bigint")))
+    text = F.when(F.col("lines").isNull(), F.col("row.text")).otherwise(F.array_join(kept, "\n"))
+    rows = rows.withColumn("text", text).where("lines is null or text rlike '[^\\\\x20\\\\x09-\\\\x0D]'")
     return rows.select(*[F.col("text") if name == "text" else F.col("row")[name].alias(name) for name in docs.columns])
 
 
 def line_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document how many lines repeat earlier ones, and their numbers from 0."""
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    found = repeated_lines(docs).withColumnRenamed("doc_id", "found_id")
-    rows = docs.select("doc_id").join(found, F.col("doc_id").eqNullSafe(F.col("found_id")), "left")
+    numbered = number_rows(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    rows = numbered.select("row_id", "row.doc_id").join(_repeated_lines(numbered).select("row_id", "lines"), "row_id", "left")
     return rows.select(
         "doc_id", F.coalesce(F.size(F.col("lines")), F.lit(0)).alias("n_removed"), F.array_join("lines", ",").alias("removed_lines")
     )

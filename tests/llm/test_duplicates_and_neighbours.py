@@ -67,6 +67,14 @@ def test_repeated_lines_keep_the_first_of_each_group(spark):
     assert sorted((r.doc_id, r.text or "") for r in left.collect()) == [(1, rows[0][1]), (2, "beta\n"), (4, ""), (5, ""), (5, "")]
 
 
+def test_lines_of_rows_that_share_an_id_or_have_none_are_kept_apart(spark):
+    # Made-up lines; "common text" stands in four rows, at different places.
+    rows = [(None, "first own\ncommon text"), (None, "common text\nsecond own"), (7, "common text\nthird own"), (7, "fourth own\ncommon text")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    left = sorted((r.doc_id or 0, r.text) for r in remove_repeated_lines(docs).collect())
+    assert left == [(0, "first own\ncommon text"), (0, "second own"), (7, "fourth own"), (7, "third own")]
+
+
 @pytest.mark.parametrize("copies", [1, 60])
 def test_nearest_vectors_reach_brute_force(spark, copies):
     rng = np.random.default_rng(2)
