@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickindex.llm.row_numbers import number_rows
 from clickindex.llm.set_links import POSTING_TYPE, link_sets, parity_bitmap, postings, set_id, shared_groups, shared_postings
 from clickindex.llm.words import mix, shingles, word_hashes
 from clickindex.session import fresh_work_dir
@@ -60,11 +61,12 @@ def prefix(hashes: np.ndarray, frequent: np.ndarray, order: int = 0) -> np.ndarr
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for each document, and one for each shingle that several documents of a batch hold."""
     for batch in batches:
-        sets = _sets(batch.column(1))
+        sets = _sets(batch.column(2))
         full = [len(s) > 0 for s in sets]
         n, filled = len(sets), pa.array(full)
         docs = {
-            "doc_id": batch.column(0),
+            "row_id": batch.column(0),
+            "doc_id": batch.column(1),
             "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
             "node": pa.array([set_id(s) if len(s) else None for s in sets], pa.int64()),
             "bitmap": pa.array([parity_bitmap(s) if len(s) else None for s in sets], pa.binary()),
@@ -78,7 +80,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             m = int(often.sum())
             yield pa.RecordBatch.from_pydict(
                 {
-                    "doc_id": pa.nulls(m, pa.int64()), "n_shingles": pa.nulls(m, pa.int64()), "node": pa.nulls(m, pa.int64()),
+                    "row_id": pa.nulls(m, pa.int64()), "doc_id": pa.nulls(m, pa.int64()), "n_shingles": pa.nulls(m, pa.int64()), "node": pa.nulls(m, pa.int64()),
                     "bitmap": pa.nulls(m, pa.binary()), "shingle": pa.array(found[often].view(np.int64)), "holders": pa.array(holders[often]),
                 }
             )
@@ -111,21 +113,33 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     A document without words is linked with nothing and is its own component.
     Rows with a null id take part; a component of such rows only has a null id.
     """
-    spark = docs.sparkSession
+    source = docs.select(F.lit(None).cast("bigint").alias("row_id"), F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
+    placed = _placed_documents(source)
+    smallest = placed.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    return placed.join(smallest, "root", "left").select(
+        "doc_id", "n_shingles", F.when(F.col("root").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id")
+    )
+
+
+def _placed_documents(source: DataFrame) -> DataFrame:
+    """``row_id``, ``doc_id``, ``n_shingles`` and ``root`` of each row of ``row_id, doc_id, text``.
+
+    Similar documents have the same root; those without words have none.
+    """
+    spark = source.sparkSession
     folder = fresh_work_dir(spark, "shingle-join")
 
     def stored(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    source = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
     described = stored(
         source.mapInArrow(
-            _describe, "doc_id bigint, n_shingles bigint, node bigint, bitmap binary, shingle bigint, holders bigint"
+            _describe, "row_id bigint, doc_id bigint, n_shingles bigint, node bigint, bitmap binary, shingle bigint, holders bigint"
         ),
         "described",
     )
-    members = described.where("shingle is null").select("doc_id", "n_shingles", "node", "bitmap")
+    members = described.where("shingle is null").select("row_id", "doc_id", "n_shingles", "node", "bitmap")
     nodes = stored(
         members.where("node is not null").groupBy("node").agg(
             F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.first("bitmap").alias("bitmap")
@@ -154,18 +168,21 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         return [np.frombuffer(m, np.uint64) for m in members.to_pylist()]
 
     roots = link_sets(stored(shared_groups(shared), "groups"), nodes, sets_of, unpack, passes)
-    placed = members.select("doc_id", "n_shingles", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    smallest = placed.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    return placed.join(smallest, "root", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("root").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id")
-    )
+    placed = members.select("row_id", "doc_id", "n_shingles", "node").join(roots, "node", "left")
+    return placed.select("row_id", "doc_id", "n_shingles", F.coalesce("root", "node").alias("root"))
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The documents with the smallest id of each component, with all their columns."""
-    found = similar_documents(docs)
-    copies = found.where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One document of each component, with all its columns: the one with the smallest id, null ids last.
+
+    Of several rows with that id the first one stays. Documents without words all stay.
+    """
+    numbered = number_rows(docs)
+    placed = _placed_documents(numbered.select("row_id", F.col("row.doc_id").cast("bigint").alias("doc_id"), "row.text"))
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_id")
+    first = placed.where("root is not null").groupBy("root").agg(F.min(place).alias("first")).select("first.row_id")
+    kept = first.union(placed.where("root is null").select("row_id"))
+    return numbered.join(kept, "row_id", "left_semi").select("row.*")
 
 
 def similarity_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -51,6 +51,14 @@ def test_similar_documents_equal_brute_force(spark):
     assert {r.doc_id for r in kept.collect()} == {None} | {i for i in sets if roots.get(i, i) == i}
 
 
+def test_one_row_of_each_component_stays_whatever_the_ids(spark):
+    # Made-up texts: copies without an id, copies that share one, and another text with the id of a copy.
+    one, two, three = ("red green blue white black", "north south east west centre", "spring summer autumn winter again")
+    rows = [(None, one), (None, one), (4, two), (4, two), (3, three), (5, three), (5, "quite another text here"), (None, three), (6, ""), (6, "")]
+    kept = keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, one), (3, three), (4, two), (5, "quite another text here"), (6, ""), (6, "")]
+
+
 def test_empty_tables_have_no_duplicates(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert similar_documents(empty).count() == 0 and remove_repeated_lines(empty).count() == 0
