@@ -5,14 +5,18 @@ ids (``access``) and long hexadecimal strings (``hex``). A further kind,
 ``novel``, comes from compression: a string that follows a sensitive word is
 compressed with zstandard after the text around it, with a compressor primed
 with common code words and identifiers. A word or a repeated name costs few
-further bytes; a random key costs nearly all of its length and is reported.
+further bytes; a random key costs nearly all of its length and is reported. Long
+random keys cost less for each character, so they are measured against a random
+string of the same length and alphabet.
 
 Null and empty texts have no spans; texts of any length are scanned whole.
 """
 
 from __future__ import annotations
 
+import random
 import re
+import string
 from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,6 +57,13 @@ CODE_WORDS = (
 CONTEXT = 512
 #: Least further bytes for each character of a candidate that is reported.
 NOVELTY = 0.8
+#: Or least share of the further bytes that a random string of the same length and alphabet costs.
+RANDOM_SHARE = 0.88
+#: The alphabet of a string is the first of these that holds all its letters and digits.
+ALPHABETS = (
+    "0123456789abcdef", "0123456789ABCDEF", string.digits + string.ascii_lowercase, string.digits + string.ascii_uppercase,
+    string.digits + string.ascii_letters,
+)
 
 
 @lru_cache(maxsize=1)
@@ -70,6 +81,17 @@ def novelty(before: str, candidate: str) -> float:
     return (len(compress(known + candidate.encode())) - len(compress(known))) / len(candidate)
 
 
+def is_novel(before: str, candidate: str) -> bool:
+    """Whether ``candidate`` compresses as badly after ``before`` as a random string."""
+    cost = novelty(before, candidate)
+    if cost >= NOVELTY:
+        return True
+    used = {c for c in candidate if c.isalnum()}
+    alphabet = next(a for a in ALPHABETS if used.issubset(a))
+    rival = "".join(random.Random(len(candidate)).choices(alphabet, k=len(candidate)))
+    return cost >= RANDOM_SHARE * novelty(before, rival)
+
+
 def secret_spans(text: str) -> list[dict]:
     """All secrets of one text."""
     found = [("hex", *m.span()) for m in _HEX.finditer(text)]
@@ -84,7 +106,7 @@ def secret_spans(text: str) -> list[dict]:
             start, end = m.span(1)
             mixed = re.search("[0-9]", m[1]) and re.search("[A-Za-z]", m[1])
             if mixed and not any(s < end and start < e for s, e in known):
-                if novelty(text[max(0, start - CONTEXT) : start], m[1]) >= NOVELTY:
+                if is_novel(text[max(0, start - CONTEXT) : start], m[1]):
                     found.append(("novel", start, end))
     return ordered_spans(found, KINDS)
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import random
 import re
+import string
 from collections import Counter
 
 import pyarrow as pa
@@ -76,6 +78,17 @@ def test_random_strings_are_novel_and_placeholders_are_not():
     assert secrets.secret_spans("credential is your_api_key_here1") == []
 
 
+def test_long_random_strings_are_novel_and_long_names_are_not():
+    # Made-up random keys, and a long name of made-up words.
+    rng = random.Random(3)
+    for alphabet, length in ((string.ascii_letters + string.digits + "+/", 2048), ("0123456789ABCDEF", 256)):
+        for _ in range(20):
+            text = "private_key: " + "".join(rng.choices(alphabet, k=length)) + "\n"
+            assert secrets.secret_spans(text) == [{"kind": "novel", "start": 13, "end": 13 + length}]
+    words = ["".join(rng.choices("etaoinshrdlu", k=6)) for _ in range(40)]
+    assert secrets.secret_spans("credential: " + "_".join(rng.choices(words, k=150)) + "_1") == []
+
+
 def test_null_empty_and_very_long_texts(spark):
     long = "word " * 400_000 + "ann@example.com"
     rows = spark.createDataFrame([(1, None, 0), (2, "", 0), (None, long, 0), (1, None, 0)], "doc_id long, text string, spans int")
