@@ -9,11 +9,13 @@ candidates are ranked by their exact inner product.
 
 Equal vectors are searched once. Buckets are cut into parts of bounded size, so
 a crowded bucket is spread over many tasks. Vectors that are null, zero, or hold
-a null or non-finite component take no part.
+a null or non-finite component take no part. Only vectors of the same length have an
+inner product, so each length is searched on its own.
 """
 
 from __future__ import annotations
 
+import functools
 import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -124,18 +126,27 @@ def nearest(
 
     Returns ``query_id, rank, vec_id, score``, ties to the smaller id. A row is
     never its own neighbour. A query that finds fewer than ``k`` rows in the
-    buckets it visits is compared with all rows.
+    buckets it visits is compared with all rows whose vectors are as long as its own.
     """
     spark = rows.sparkSession
     folder = fresh_work_dir(spark, "vectors")
     pack_vectors(rows, id_col, vector_col).write.parquet(f"{folder}/packed")
     packed = spark.read.parquet(f"{folder}/packed").withColumn("key", F.unhex(F.md5("vector")))
-    longest, width, total = packed.agg(F.max("norm"), F.max(F.octet_length("vector")), F.count("*")).first()
-    empty = spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
-    if not total:
-        return empty
-    size = width // 8
-    packed = packed.where(F.octet_length("vector") == width)
+    width = F.octet_length("vector")
+    lengths = packed.groupBy(width.alias("width")).agg(F.max("norm").alias("longest"), F.count("*").alias("total"))
+    found = [
+        _nearest_of_length(packed.where(width == group.width), group.width // 8, group.longest, group.total, is_query, k, hashing)
+        for group in lengths.where("total > 1").orderBy("width").collect()
+    ]
+    if not found:
+        return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
+    return functools.reduce(DataFrame.unionByName, found)
+
+
+def _nearest_of_length(packed: DataFrame, size: int, longest: float, total: int, is_query, k: int, hashing: dict | None) -> DataFrame:
+    """``nearest`` among ``total`` packed vectors of ``size`` components, with squared norms up to ``longest``."""
+    spark = packed.sparkSession
+    folder = fresh_work_dir(spark, "vectors")
     plan = Hashing(size, **(hashing or {}))
 
     # Of equal vectors only the k + 1 with the smallest ids can be among the k nearest of a query.

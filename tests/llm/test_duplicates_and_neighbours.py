@@ -106,3 +106,9 @@ def test_few_vectors_are_all_neighbours(spark):
     got = [(r["rank"], r.vec_id, r.score) for r in nearest(table, lambda i: i == 0).orderBy("rank").collect()]
     assert got == [(1, 1, 0.0), (2, 2, -1.0)]
     assert nearest(table.limit(0), lambda i: i == 0).count() == 0
+
+
+def test_vectors_of_each_length_are_searched(spark):
+    rows = [(0, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [1.0, 1.0, 1.0]), (3, [1.0] * 4), (4, [2.0] * 4)]
+    got = nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), lambda i: i % 3 == 0).collect()
+    assert sorted((r.query_id, r.vec_id, r.score) for r in got) == [(0, 1, 0.0), (3, 4, 8.0)]
