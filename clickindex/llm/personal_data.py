@@ -28,7 +28,7 @@ from clickindex.sources.tables import read_table
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "login", "account")
 
-#: Words that announce an identifier.
+#: Words that announce an identifier, in any mix of capitals.
 CUES = ("iban", "account", "acct", "ssn", "social security")
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -39,8 +39,22 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGITS = re.compile(r"[0-9]+")
 _SCHEME = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+.-")
 _LOGIN = re.compile(r"://[^\s/@:?#]+(?::[^\s/@?#]*)?@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*")
-_AFTER_CUE = re.compile(r"(?:\x20?(?:number|no\.?|nr\.?))?[\x20:#=]{1,3}")
+_AFTER_CUE = re.compile(r"(?ai:\x20?(?:number|no\.?|nr\.?))?[\x20:#=]{1,3}")
 _IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+#: Characters of an IBAN by country, without spaces.
+IBAN_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+        25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+        29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
+#: An IBAN ends at its country's length, whatever follows; one of an unlisted country, where its characters end.
+_IBAN_OF = {c: re.compile(rf"[A-Z]{{2}}[0-9]{{2}}(?:\x20?[A-Z0-9]){{{n - 4}}}") for c, n in IBAN_LENGTHS.items()}
+_LOWER = {ord(c): ord(c) + 32 for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"}
 _SSN = re.compile(r"(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9])")
 _ACCOUNT = re.compile(r"[0-9]{8,17}(?![0-9A-Za-z])")
 
@@ -56,8 +70,7 @@ def _anchors():
     automaton.add_word("+", ("phone", 1))
     automaton.add_word("://", ("login", 3))
     for cue in CUES:
-        for form in (cue, cue.upper(), cue.capitalize()):
-            automaton.add_word(form, ("account", len(form)))
+        automaton.add_word(cue, ("account", len(cue)))
     automaton.make_automaton()
     return automaton
 
@@ -83,7 +96,7 @@ def _account(text: str, cue_end: int) -> tuple[int, int] | None:
     gap = _AFTER_CUE.match(text, cue_end)
     if gap is None:
         return None
-    if (m := _IBAN.match(text, gap.end())) and passes_iban(m[0]):
+    if (m := _IBAN_OF.get(text[gap.end() : gap.end() + 2], _IBAN).match(text, gap.end())) and passes_iban(m[0]):
         return m.span()
     m = _SSN.match(text, gap.end()) or _ACCOUNT.match(text, gap.end())
     return m.span() if m else None
@@ -93,7 +106,7 @@ def personal_spans(text: str) -> list[dict]:
     """All personal data of one text."""
     found = []
     free = dict.fromkeys(KINDS, 0)  # where the next stretch of a kind may start
-    for last, (cue, length) in _anchors().iter(text):
+    for last, (cue, length) in _anchors().iter(text.translate(_LOWER)):  # the same offsets, unlike lower()
         at = last - length + 1
         if cue == "number":
             if at >= free["ip"]:

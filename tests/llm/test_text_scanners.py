@@ -72,6 +72,19 @@ def test_further_personal_kinds():
     assert kinds["account"] == "GB82 WEST 1234 5698 7654 32" and kinds["login"] == "ftp://ann:pw@files.example.com"
 
 
+def test_account_numbers_in_common_spellings():
+    # Made-up identifiers; the IBAN is the one printed in the standard's examples.
+    cases = {
+        "Social Security Number: 123-45-6789": "123-45-6789",
+        "Account Number: 12345678": "12345678",
+        "ACCT NO. 12345678": "12345678",
+        "\u0130 IBAN GB82 WEST 1234 5698 7654 32 BIC NWBKGB2L": "GB82 WEST 1234 5698 7654 32",
+        "Iban: GB82WEST12345698765432 2024": "GB82WEST12345698765432",
+    }
+    for text, number in cases.items():
+        assert [text[s["start"] : s["end"]] for s in personal_data.personal_spans(text) if s["kind"] == "account"] == [number]
+
+
 def test_random_strings_are_novel_and_placeholders_are_not():
     # A made-up random key, and a placeholder.
     assert [s["kind"] for s in secrets.secret_spans("credential is Zk3vQ9xT7Lm2Rw8YbN4c")] == ["novel"]
