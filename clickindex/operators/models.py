@@ -17,12 +17,20 @@ import math
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF, Normalizer, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import Normalizer, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.linalg import SparseVector, Vectors, VectorUDT
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Dimensions to which tokens are hashed for clustering.
-HASHED_TERMS = 1 << 14
+from clickindex.session import fresh_work_dir
+
+#: Dimensions of each term's random direction that are not zero.
+DIRECTIONS = 4
+#: Bytes that all cluster centres may take; beyond it their dimensions no longer grow with the vocabulary.
+#: k-means holds several copies of them in each task.
+CENTRE_BYTES = 1 << 22
+#: Fewest dimensions, whatever the number of clusters.
+LEAST_DIMENSIONS = 1 << 10
 
 # Shift applied before the asymptotic series; accurate to about 1e-13 beyond 8.
 _SHIFT = 8
@@ -177,25 +185,50 @@ def click_model_pipeline(reg: float = 0.01) -> Pipeline:
     )
 
 
+def projected_dimensions(terms: int, k: int) -> int:
+    """At least two dimensions for each term, as a power of two, as far as ``k`` centres stay within ``CENTRE_BYTES``."""
+    most = CENTRE_BYTES // (8 * k)
+    return max(LEAST_DIMENSIONS, min(1 << (2 * terms).bit_length(), 1 << max(0, most.bit_length() - 1)))
+
+
 def cluster_documents(doc_tokens: DataFrame, k: int, seed: int = 7, top_terms: int = 5) -> tuple[DataFrame, DataFrame]:
-    """k-means with cosine distance over hashed TF-IDF vectors of ``path, tokens``.
+    """k-means with cosine distance over TF-IDF vectors of ``path, tokens``.
 
     Returns the cluster of each document, and ``cluster, top_terms`` with the
-    terms of the greatest total weight. Tokens are hashed to dimensions, so
-    every token counts and no vocabulary is gathered in one place.
+    terms of the greatest total weight. Every term is weighted by its own
+    document frequency. The vectors are then projected at random, which nearly
+    keeps their angles, so no vocabulary is gathered in one place.
     """
-    tf = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=HASHED_TERMS).transform(doc_tokens)
-    weighted = IDF(inputCol="tf", outputCol="tfidf").fit(tf).transform(tf).withColumn("_bias", F.lit(1e-3))
-    # A small constant dimension gives files without any distinguishing term
-    # a direction of their own, since cosine distance needs non-zero vectors.
-    joined = VectorAssembler(inputCols=["tfidf", "_bias"], outputCol="_v").transform(weighted)
-    vec = Normalizer(inputCol="_v", outputCol="features").transform(joined)
+    spark = doc_tokens.sparkSession
+    folder = fresh_work_dir(spark, "clusters")
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    counts = stored(doc_tokens.select("path", F.explode("tokens").alias("term")).groupBy("path", "term").agg(F.count("*").alias("n")), "counts")
+    documents = stored(counts.groupBy("term").agg(F.count("*").alias("df")), "documents")
+    n_documents = F.lit(doc_tokens.count())
+    size = projected_dimensions(documents.count(), k)
+
+    @F.udf(VectorUDT())
+    def vector(parts: list | None) -> SparseVector:
+        # A small constant dimension gives files without any distinguishing term
+        # a direction of their own, since cosine distance needs non-zero vectors.
+        return Vectors.sparse(size + 1, [*((p["at"], p["value"]) for p in parts or ()), (size, 1e-3)])
+
+    idf = F.log((n_documents + 1) / (F.col("df") + 1))
+    weighted = counts.join(documents, "term").select("path", "term", (F.col("n") * idf).alias("weight")).where("weight > 0")
+    spread = weighted.select("path", "weight", F.explode(F.array(*[F.xxhash64("term", F.lit(i)) for i in range(DIRECTIONS)])).alias("hash"))
+    signed = F.when(F.col("hash") < 0, -F.col("weight")).otherwise(F.col("weight")) / math.sqrt(DIRECTIONS)
+    parts = spread.groupBy("path", F.pmod("hash", F.lit(size)).cast("int").alias("at")).agg(F.sum(signed).alias("value"))
+    parts = parts.groupBy("path").agg(F.collect_list(F.struct("at", "value")).alias("parts"))
+    raw = doc_tokens.select("path").join(parts, "path", "left").select("path", vector("parts").alias("_v"))
+    vec = stored(Normalizer(inputCol="_v", outputCol="features").transform(raw).select("path", "features"), "vectors")
     model = KMeans(k=k, seed=seed, distanceMeasure="cosine", featuresCol="features", predictionCol="cluster").fit(vec)
     assigned = model.transform(vec).select("path", "cluster")
 
-    counts = doc_tokens.select("path", F.explode("tokens").alias("term")).groupBy("path", "term").agg(F.count("*").alias("n"))
-    documents = counts.groupBy("term").agg(F.count("*").alias("df"))
-    weight = F.sum("n") * F.log((F.lit(doc_tokens.count()) + 1) / (F.first("df") + 1))
+    weight = F.sum("n") * F.log((n_documents + 1) / (F.first("df") + 1))
     strengths = counts.join(assigned, "path").join(documents, "term").groupBy("cluster", "term").agg(weight.alias("weight"))
     order = Window.partitionBy("cluster").orderBy(F.desc("weight"), "term")
     best = strengths.where("weight > 0").withColumn("place", F.row_number().over(order)).where(F.col("place") <= top_terms)

@@ -165,3 +165,12 @@ def test_clusters_use_rare_tokens_of_a_large_vocabulary(spark):
     where = {r.path: r.cluster for r in assigned.collect()}
     assert where["x0"] != where["y1"]
     assert found[where["x0"]][0] == "zleft" and found[where["y1"]][0] == "zright"
+
+
+def test_clusters_use_rare_tokens_beside_many_common_ones(spark):
+    # 100,000 tokens stand in every file; one more tells two topics apart.
+    common = "transform(sequence(0, 99999), i -> concat('w', i + 0 * id))"
+    docs = spark.range(8).selectExpr("concat(if(id % 2 = 0, 'x', 'y'), id) path", f"concat({common}, array(if(id % 2 = 0, 'left', 'right'))) tokens")
+    where = {r.path: r.cluster for r in cluster_documents(docs, 2)[0].collect()}
+    assert len({where[f"x{i}"] for i in (0, 2, 4, 6)}) == len({where[f"y{i}"] for i in (1, 3, 5, 7)}) == 1
+    assert where["x0"] != where["y1"]
