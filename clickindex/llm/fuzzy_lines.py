@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from clickindex.llm.row_numbers import number_rows
 from clickindex.llm.set_links import POSTING_TYPE, link_sets, parity_bitmap, postings, shared_groups, shared_postings
-from clickindex.llm.words import mix
+from clickindex.llm.words import mix, small_batches
 from clickindex.session import fresh_work_dir
 from clickindex.sources.tables import read_table
 
@@ -95,7 +95,7 @@ def _band_keys(lines: list[str]) -> np.ndarray:
 
 
 def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches):
         lines = list(dict.fromkeys(line for line in _lines(batch.column(0))[0] if len(line) >= WIDTH))
         if lines:
             pieces = np.cumsum([len(line) for line in lines]) // PIECE_CHARS
@@ -105,14 +105,14 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _line_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches):
         lines = list(dict.fromkeys(_lines(batch.column(0))[0]))
         if lines:
             yield pa.RecordBatch.from_pydict({"node": pa.array(line_ids(lines)), "members": pa.array(lines, pa.string())})
 
 
 def _line_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches, 2):
         lines, rows, numbers = _lines(batch.column(2))
         if lines:
             rows = pa.array(rows)
@@ -133,7 +133,7 @@ def _line_sets(lines: pa.Array) -> list[np.ndarray]:
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches, 1):
         sets = _line_sets(batch.column(1))
         yield pa.RecordBatch.from_pydict(
             {

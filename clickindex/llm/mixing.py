@@ -32,6 +32,8 @@ WEIGHTS = (3, 1, 2)
 TOTAL_SHARE = 1.5
 #: Most times that a document is taken.
 MAX_PASSES = 2
+#: Words of one output shard, some 100 MB of text.
+SHARD_SIZE = 1 << 24
 
 
 def share_targets(
@@ -129,33 +131,51 @@ def plan_mixture(
     id_col: str = "doc_id",
     weights: Sequence[float] = WEIGHTS,
     total_share: float = TOTAL_SHARE,
-    shards: int = 64,
+    shards: int | None = None,
     seed: int = 11,
 ) -> DataFrame:
     """Each row as ``row``, with ``size``, ``source_size``, ``target`` and the ``shards`` that take it.
 
     ``shards`` has one entry for each time that the row is taken, at most
     ``MAX_PASSES``. Rows of a null source form a source of their own; null ids
-    share a block; repeated rows are taken alike.
+    share a block; repeated rows are taken alike. Without a number of ``shards``,
+    each gets about ``SHARD_SIZE``.
     """
+    return _plan(docs, size, source_col, id_col, weights, total_share, shards, seed)[0]
+
+
+def _plan(
+    docs: DataFrame, size: Column, source_col: str, id_col: str, weights: Sequence[float], total_share: float, shards: int | None, seed: int
+) -> tuple[DataFrame, int]:
+    """``plan_mixture`` and the number of shards."""
     block = F.pmod(F.xxhash64(F.lit(seed), F.col(id_col)), F.lit(BLOCKS)).cast("int")
     rows = docs.select(F.struct("*").alias("row"), F.col(source_col).alias("source"), block.alias("block"), size.alias("size"))
     totals = rows.groupBy("source", "block").agg(F.sum("size").alias("size")).toPandas()
+    shards = shards or max(1, round(total_share * float(totals["size"].sum()) / SHARD_SIZE))
     plan = plan_blocks(totals, weights, total_share, shards, seed)
     planned = docs.sparkSession.createDataFrame(
         list(plan[["source", "block", "source_size", "target", "shards"]].itertuples(index=False, name=None)),
         f"plan_source {docs.schema[source_col].dataType.simpleString()}, plan_block int, source_size bigint, target double, shards array<int>",
     )
     same = F.col("source").eqNullSafe(F.col("plan_source")) & (F.col("block") == F.col("plan_block"))
-    return rows.join(planned, same).select("row", "size", "source_size", "target", "shards")
+    return rows.join(planned, same).select("row", "size", "source_size", "target", "shards"), shards
 
 
-def mix_sources(docs: DataFrame, size: Column, shards: int = 64, seed: int = 11, **options) -> DataFrame:
+def mix_sources(
+    docs: DataFrame,
+    size: Column,
+    source_col: str = "source",
+    id_col: str = "doc_id",
+    weights: Sequence[float] = WEIGHTS,
+    total_share: float = TOTAL_SHARE,
+    shards: int | None = None,
+    seed: int = 11,
+) -> DataFrame:
     """The mix itself: rows of ``docs``, repeated as often as taken, one partition for each shard, shuffled inside it."""
-    planned = plan_mixture(docs, size, shards=shards, seed=seed, **options)
+    planned, shards = _plan(docs, size, source_col, id_col, weights, total_share, shards, seed)
     taken = planned.select("row", F.posexplode("shards").alias("pass", "shard"))
     key = F.xxhash64(F.lit(seed), "pass", F.to_json("row"))
-    return taken.repartition(shards, "shard").sortWithinPartitions("shard", key).select("row.*")
+    return taken.repartitionById(shards, "shard").sortWithinPartitions(key).select("row.*")
 
 
 def mixture_report(spark: SparkSession, tables_dir: str) -> DataFrame:

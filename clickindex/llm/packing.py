@@ -72,15 +72,21 @@ def pack_by_length(
     token_budget: int = TOKEN_BUDGET,
     group_docs: int = GROUP_DOCS,
     seed: int = 13,
+    order: Column | None = None,
 ) -> DataFrame:
     """Each row as ``row`` with ``length``, ``padded_length``, ``batch_id`` and ``place`` in its batch.
 
     A batch holds ``token_budget`` tokens with padding at most, or one longer
     document. Rows of length 0 or null take no part: their other columns are
     null. Large buckets are numbered in groups of about ``group_docs``
-    documents, each of which may end in one batch that is not full.
+    documents, each of which may end in one batch that is not full. ``order``, a
+    whole number that tells the rows apart, fills batches in this order; without
+    it, equal ids may meet in one batch.
     """
-    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), length.cast("bigint").alias("length"))
+    place = F.lit(0) if order is None else order
+    rows = docs.select(
+        F.struct("*").alias("row"), F.col(id_col).alias("id"), length.cast("bigint").alias("length"), place.cast("bigint").alias("order")
+    )
     grid = F.when(F.col("length") > 0, grid_length(F.col("length")))
     histogram = rows.groupBy(grid.alias("length")).agg(F.count("*").alias("n")).where("length is not null").toPandas()
     histogram = histogram.sort_values("length")
@@ -94,10 +100,10 @@ def pack_by_length(
         groups = F.when(F.col("padded_length") == end, F.lit(-(-size // group_docs))).otherwise(groups)
     rows = rows.withColumn("padded_length", F.when(F.col("length") > 0, padded))
     # Rows without a length are spread out, since they need no numbering.
-    key = F.xxhash64(F.lit(seed), "id", "length")
+    key = F.xxhash64(F.lit(seed), "id", "length", *([] if order is None else ["order"]))
     group = F.when(F.col("padded_length").isNull(), F.pmod(key, F.lit(1 << 20))).otherwise(F.pmod(key, groups))
     rows = rows.withColumn("part", group.cast("int"))
-    number = F.row_number().over(Window.partitionBy("padded_length", "part").orderBy(key, "id")) - 1
+    number = F.row_number().over(Window.partitionBy("padded_length", "part").orderBy("order", key, "id")) - 1
     fit = F.greatest(F.lit(1), F.floor(F.lit(token_budget) / F.col("padded_length"))).cast("int")
     batch = F.concat_ws("-", "padded_length", "part", F.floor(F.col("number") / fit))
     used = F.col("padded_length").isNotNull()

@@ -18,7 +18,7 @@ from clickindex.sources.tables import read_table
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-#: Most labelled documents that the rules are learned from; if there are more, those with the smallest id hashes.
+#: About how many labelled documents the rules are learned from; if there are more, a hash of their ids picks them.
 MAX_LABELLED = 50_000
 
 FEATURES = (
@@ -46,22 +46,30 @@ def features(stats: Column) -> list[Column]:
     ]
 
 
-def learn_quality_rules(stats: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> list[Rule]:
-    """Rules from documents that have both ``stats`` and a label.
+def pick_labelled(labels: DataFrame, max_labelled: int = MAX_LABELLED) -> DataFrame:
+    """``doc_id`` and ``quality`` of about ``max_labelled`` labelled documents, or of all if there are fewer.
+
+    Labels that are null are left out; a document labelled more than once counts
+    as bad if any label says so.
+    """
+    votes = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    total = votes.count()
+    if total > max_labelled:
+        votes = votes.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < (max_labelled << 30) // total)
+    return votes
+
+
+def learn_quality_rules(stats: DataFrame, votes: DataFrame) -> list[Rule]:
+    """Rules from documents that have both ``stats`` and a vote of ``pick_labelled``.
 
     ``stats`` holds ``doc_id`` and ``stats``. Documents that the fixed limits
-    reject are left out, as are labels that are null; a document labelled more
-    than once counts as bad if any label says so.
+    reject are left out. Of rows with the same id one takes part.
     """
-    votes = labels.where("quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    rows = (
-        stats.where(~base_failed(F.col("stats")))
-        .join(votes, "doc_id")
-        .select("doc_id", (F.col("quality") == 0).alias("bad"), *[f.alias(n) for f, n in zip(features(F.col("stats")), FEATURES)])
-        .orderBy(F.xxhash64("doc_id"), *FEATURES)
-        .limit(max_labelled)
-        .toPandas()
-    )
+    measured = stats.where(~base_failed(F.col("stats"))).join(F.broadcast(votes), "doc_id")
+    rows = measured.select("doc_id", "quality", F.struct(*[f.alias(n) for f, n in zip(features(F.col("stats")), FEATURES)]).alias("x"))
+    rows = rows.groupBy("doc_id", "quality").agg(F.min("x").alias("x"))
+    rows = rows.select(F.xxhash64("doc_id").alias("place"), (F.col("quality") == 0).alias("bad"), "x.*").toPandas()
+    rows = rows.sort_values(["place", *FEATURES])
     return learn_rules(rows[list(FEATURES)].to_numpy(float), rows["bad"].to_numpy(bool))
 
 
@@ -71,7 +79,7 @@ def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     docs.select("doc_id", text_stats("text").alias("stats")).write.parquet(folder)
     table = spark.read.parquet(folder)
-    rules = learn_quality_rules(table, read_table(spark, tables_dir, "labels"))
+    rules = learn_quality_rules(table, pick_labelled(read_table(spark, tables_dir, "labels")))
     stats = F.col("stats")
     rule = rejected_by(rules, features(stats))
     return table.select(
@@ -89,10 +97,11 @@ def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     The rules are learned from the labelled ones among ``docs``. Null texts
     count as empty and are rejected.
     """
-    labelled = docs.select("doc_id", "text").join(labels.select("doc_id").distinct(), "doc_id", "left_semi")
+    votes = pick_labelled(labels)
+    labelled = docs.select("doc_id", "text").join(F.broadcast(votes), "doc_id", "left_semi")
     folder = fresh_work_dir(docs.sparkSession, "labelled-stats")
     labelled.select("doc_id", text_stats("text").alias("stats")).write.parquet(folder)
-    rules = learn_quality_rules(docs.sparkSession.read.parquet(folder), labels)
+    rules = learn_quality_rules(docs.sparkSession.read.parquet(folder), votes)
     rows = docs.select(F.struct("*").alias("row"), text_stats("text").alias("stats"))
     good = ~base_failed(F.col("stats")) & (rejected_by(rules, features(F.col("stats"))) == 0)
     return rows.where(good).select("row.*")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from clickindex.llm.row_numbers import number_rows
 from clickindex.llm.set_links import POSTING_TYPE, link_sets, parity_bitmap, postings, set_id, shared_groups, shared_postings
-from clickindex.llm.words import mix, shingles, word_hashes
+from clickindex.llm.words import mix, shingles, small_batches, text_slices, word_hashes
 from clickindex.session import fresh_work_dir
 from clickindex.sources.tables import read_table
 
@@ -61,7 +61,8 @@ def prefix(hashes: np.ndarray, frequent: np.ndarray, order: int = 0) -> np.ndarr
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for each document, and one for each shingle that several documents of a batch hold."""
     for batch in batches:
-        sets = _sets(batch.column(2))
+        texts = batch.column(2)
+        sets = [s for at, to in text_slices(texts) for s in _sets(texts.slice(at, to - at))]
         full = [len(s) > 0 for s in sets]
         n, filled = len(sets), pa.array(full)
         docs = {
@@ -89,7 +90,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _index(frequent: tuple[np.ndarray, np.ndarray]):
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Prefix shingles with the sets that hold them."""
-        for batch in batches:
+        for batch in small_batches(batches):
             sets = {set_id(s): s for s in _sets(batch.column(0)) if len(s)}
             if sets:
                 firsts = [prefix(s, frequent) for s in sets.values()]
@@ -100,7 +101,7 @@ def _index(frequent: tuple[np.ndarray, np.ndarray]):
 
 
 def _node_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches):
         sets = [s for s in _sets(batch.column(0)) if len(s)]
         yield pa.RecordBatch.from_pydict(
             {"node": pa.array([set_id(s) for s in sets], pa.int64()), "members": pa.array([s.tobytes() for s in sets], pa.binary())}

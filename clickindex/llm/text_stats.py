@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from clickindex.llm.words import mix, shingles, text_bytes, word_hashes
+from clickindex.llm.words import mix, shingles, text_bytes, text_slices, word_hashes
 
 #: Symbols that prose hardly uses.
 SYMBOLS = "#*$%&|<>"
@@ -98,6 +98,7 @@ def text_stats(text: Column | str) -> Column:
 
     @F.arrow_udf(STATS_TYPE)
     def stats(texts: pa.Array) -> pa.Array:
-        return batch_stats(texts)
+        parts = [batch_stats(texts.slice(at, to - at)) for at, to in text_slices(texts)]
+        return pa.concat_arrays(parts) if parts else batch_stats(texts)
 
     return stats(text)

@@ -7,6 +7,8 @@ over the text and no Python object is made for a word.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
@@ -14,6 +16,8 @@ from pyspark.sql import functions as F
 
 #: Text bytes hashed in one vector pass, which bounds scratch memory to some 20 times this.
 PIECE_BYTES = 1 << 21
+#: Text bytes of the rows that are worked on together, unless a single text is longer.
+SLICE_BYTES = 1 << 21
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -41,6 +45,26 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, bounds - first
 
 
+def text_slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+    """Cut the rows of a string array into runs of at most ``most`` text bytes, or one longer text."""
+    starts = text_bytes(texts)[1]
+    at = 0
+    while at < len(texts):
+        to = max(at + 1, int(np.searchsorted(starts, starts[at] + most, side="right")) - 1)
+        yield at, to
+        at = to
+
+
+def small_batches(batches: Iterator[pa.RecordBatch], column: int = 0) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that hold little text in ``column``.
+
+    Spark cuts batches by rows, so one of them may hold very much text.
+    """
+    for batch in batches:
+        for at, to in text_slices(batch.column(column)):
+            yield batch.slice(at, to - at)
+
+
 def _word_begins(raw: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which bytes are blank, and which begin a word; a row's first byte may begin one too."""
     blank = _SPACE[raw]
@@ -62,7 +86,8 @@ def word_count(text: Column | str) -> Column:
 
     @F.arrow_udf("bigint")
     def count(texts: pa.Array) -> pa.Array:
-        return pa.array(batch_word_counts(texts), pa.int64())
+        counts = [batch_word_counts(texts.slice(at, to - at)) for at, to in text_slices(texts)]
+        return pa.array(np.concatenate([np.zeros(0, np.int64), *counts]), pa.int64())
 
     return count(text)
 
