@@ -40,8 +40,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def packed_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Assign documents to padded batches."""
-    packed = pack_by_length(docs, word_count("text"))
+    """Assign documents to padded batches in the order of the mix, so copies of one document stay apart."""
+    packed = pack_by_length(docs, word_count("text"), order=F.monotonically_increasing_id())
     return packed.select("row.doc_id", "row.text", F.col("length").alias("n_words"), "padded_length", "batch_id", "place")
 
 
