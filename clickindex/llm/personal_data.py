@@ -17,11 +17,11 @@ Null and empty texts have no spans; texts of any length are scanned whole.
 from __future__ import annotations
 
 import re
-from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickindex.llm.lazy import Lazy
 from clickindex.llm.spans import ordered_spans, scan_column, span_report
 from clickindex.sources.tables import read_table
 
@@ -59,7 +59,7 @@ _SSN = re.compile(r"(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9
 _ACCOUNT = re.compile(r"[0-9]{8,17}(?![0-9A-Za-z])")
 
 
-@lru_cache(maxsize=1)
+@Lazy
 def _anchors():
     import ahocorasick
 

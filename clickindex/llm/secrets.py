@@ -17,11 +17,11 @@ from __future__ import annotations
 import random
 import re
 import string
-from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickindex.llm.lazy import Lazy
 from clickindex.llm.spans import ordered_spans, scan_column, span_report
 from clickindex.sources.tables import read_table
 
@@ -66,7 +66,7 @@ ALPHABETS = (
 )
 
 
-@lru_cache(maxsize=1)
+@Lazy
 def _compressor():
     import zstandard
 

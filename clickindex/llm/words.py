@@ -65,9 +65,9 @@ def small_batches(batches: Iterator[pa.RecordBatch], column: int = 0) -> Iterato
             yield batch.slice(at, to - at)
 
 
-def _word_begins(raw: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _word_begins(raw: np.ndarray, rows: np.ndarray, gaps: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
     """Which bytes are blank, and which begin a word; a row's first byte may begin one too."""
-    blank = _SPACE[raw]
+    blank = gaps[raw]
     begins = ~blank
     begins[1:] &= blank[:-1]
     first = rows[:-1][rows[:-1] < rows[1:]]
@@ -107,16 +107,16 @@ def _powers(n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-def word_hashes(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array, lower: bool = False, gaps: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash for each word of a batch, and the number of words before each row.
 
-    ``lower`` folds A-Z to a-z first. The second array has one more entry than
+    ``lower`` folds A-Z to a-z first; ``gaps`` tells for each byte whether it stands between words. The second array has one more entry than
     rows, so row ``i`` owns words ``bounds[i]:bounds[i + 1]``.
     """
     raw, rows = text_bytes(texts)
     if not len(raw):
         return np.zeros(0, np.uint64), np.zeros(len(rows), np.int64)
-    blank, begins = _word_begins(raw, rows)
+    blank, begins = _word_begins(raw, rows, gaps)
     ends = ~blank
     ends[:-1] &= blank[1:]
     last = rows[1:][rows[:-1] < rows[1:]] - 1
