@@ -26,6 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickindex.llm.storage import free_shuffles
 from clickindex.llm.suffix_array import shared_prefixes, suffix_array
 from clickindex.llm.words import mix, text_bytes, text_slices
 from clickindex.session import fresh_work_dir
@@ -145,7 +146,7 @@ def _list(length: int):
                 found = find_stretches(part.column(2), length)
                 doc = _doc_ids(part.column(1))[found.row]
                 order = np.lexsort((doc, found.text))
-                order = order[_runs(found.text[order])]
+                order = np.sort(order[_runs(found.text[order])])  # by document, which packs well
                 yield pa.RecordBatch.from_pydict(
                     {
                         "key": pa.array(found.key[order].view(np.int64)),
@@ -161,8 +162,8 @@ def _list(length: int):
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Go through stretches sorted by key, text and document.
 
-    Emits those that an earlier document holds, and, to be asked for, the first
-    ones of every key that has several. Only the last group is kept in memory.
+    Emits those that an earlier document holds, and, to be asked for by key, the
+    first ones of every key that has several. Only the last group is kept in memory.
     """
     names = ["key", "stretch", "block", "doc"]
     kept, several = [np.zeros(0, np.int64)] * 4, False
@@ -184,7 +185,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = np.flatnonzero(ask | (~leads & fresh))
         yield pa.RecordBatch.from_pydict(
             {
-                "key": pa.array(key[out]), "stretch": pa.array(stretch[out]), "block": pa.array(block[out]),
+                "key": pa.array(key[out], mask=~ask[out]), "stretch": pa.array(stretch[out]), "block": pa.array(block[out]),
                 "doc": pa.array(first[out]), "ask": pa.array(ask[out]),
             }
         )
@@ -334,6 +335,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH, id_col: str
 
     def stored(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(f"{folder}/{name}")
+        free_shuffles(spark)
         return spark.read.parquet(f"{folder}/{name}")
 
     source = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("string").alias("text"))

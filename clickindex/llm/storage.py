@@ -9,7 +9,7 @@ from __future__ import annotations
 import re
 
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def open_store(path: str) -> tuple[fs.FileSystem, str]:
@@ -31,3 +31,12 @@ def read_range(path: str, start: int, size: int) -> bytes:
     store, inner = open_store(path)
     with store.open_input_file(inner) as file:
         return file.read_at(size, start)
+
+
+def free_shuffles(spark: SparkSession) -> None:
+    """Have Spark delete the shuffle files of finished steps.
+
+    It does so once the garbage collector of its driver finds them unused, which
+    may be long after a large step has ended.
+    """
+    spark._jvm.System.gc()
