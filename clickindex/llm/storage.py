@@ -6,6 +6,7 @@ through Arrow's file systems, which reach the same local, HDFS and object stores
 
 from __future__ import annotations
 
+import gc
 import re
 
 from pyarrow import fs
@@ -37,6 +38,8 @@ def free_shuffles(spark: SparkSession) -> None:
     """Have Spark delete the shuffle files of finished steps.
 
     It does so once the garbage collector of its driver finds them unused, which
-    may be long after a large step has ended.
+    may be long after a large step has ended. A variable that still holds the frame
+    of a step keeps its files.
     """
+    gc.collect()
     spark._jvm.System.gc()
