@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import gc
 import re
+import time
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
@@ -42,4 +43,5 @@ def free_shuffles(spark: SparkSession) -> None:
     of a step keeps its files.
     """
     gc.collect()
+    time.sleep(0.5)  # frames are let go of by another thread, a moment later
     spark._jvm.System.gc()
