@@ -42,6 +42,7 @@ def free_shuffles(spark: SparkSession) -> None:
     may be long after a large step has ended. A variable that still holds the frame
     of a step keeps its files.
     """
-    gc.collect()
-    time.sleep(0.5)  # frames are let go of by another thread, a moment later
-    spark._jvm.System.gc()
+    for _ in range(2):  # what the first pass lets go of keeps the files until the second
+        gc.collect()
+        time.sleep(0.5)  # frames are let go of by another thread, a moment later
+        spark._jvm.System.gc()
