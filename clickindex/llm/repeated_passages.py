@@ -163,7 +163,8 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Go through stretches sorted by key, text and document.
 
     Emits those that an earlier document holds, and, to be asked for by key, the
-    first ones of every key that has several. Only the last group is kept in memory.
+    first ones of every key that several documents hold in different stretches. Of
+    a key only the first rows of a stretch, or those of one document, are kept in memory.
     """
     names = ["key", "stretch", "block", "doc"]
     kept, several = [np.zeros(0, np.int64)] * 4, False
@@ -176,6 +177,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group = np.repeat(np.arange(len(heads)), np.diff(np.append(heads, len(key))))
         key_of_group = np.searchsorted(key_heads, heads, side="right") - 1
         many = np.bincount(key_of_group) > 1
+        many &= np.minimum.reduceat(doc, key_heads) < np.maximum.reduceat(doc, key_heads)
         asked_before = several and n_old > 0
         many[0] |= asked_before
         first = doc[heads][group]
@@ -189,7 +191,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "doc": pa.array(first[out]), "ask": pa.array(ask[out]),
             }
         )
-        last = (group == group[-1]) & leads
+        last = leads & ((group == group[-1]) if many[-1] else (np.arange(len(key)) >= key_heads[-1]))
         kept, several = [c[last] for c in (key, stretch, block, doc)], bool(many[-1])
 
 
