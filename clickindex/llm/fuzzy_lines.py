@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from clickindex.llm.row_numbers import number_rows
 from clickindex.llm.set_links import POSTING_TYPE, link_sets, parity_bitmap, postings, shared_groups, shared_postings
+from clickindex.llm.storage import send_little_text
 from clickindex.llm.words import mix, small_batches
 from clickindex.session import fresh_work_dir
 from clickindex.sources.tables import read_table
@@ -156,6 +157,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 def _repeated_lines(numbered: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``row_id``, ``doc_id`` and ``lines`` for the rows of ``number_rows`` that have lines to remove."""
     spark = numbered.sparkSession
+    send_little_text(spark)
     folder = fresh_work_dir(spark, "lines")
 
     def stored(df: DataFrame, name: str) -> DataFrame:

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from clickindex.llm.storage import send_little_text
 from clickindex.llm.words import text_slices, word_hashes
 from clickindex.session import fresh_work_dir
 from clickindex.sources.tables import read_table
@@ -193,6 +194,7 @@ def best_documents(
     rows. Repeated rows of either table count each on their own.
     """
     spark = docs.sparkSession
+    send_little_text(spark)
     folder = fresh_work_dir(spark, "mask-search")
     picked = items.select(F.col(item_col).cast("bigint"), F.col("text").cast("string"))
     picked.mapInArrow(_item_terms, "item_id bigint, terms array<bigint>").write.parquet(f"{folder}/items")

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickindex.llm.decision_list import Rule, learn_rules, rejected_by
+from clickindex.llm.storage import send_little_text
 from clickindex.llm.text_stats import STATS, text_stats
 from clickindex.session import fresh_work_dir
 from clickindex.sources.tables import read_table
@@ -75,6 +76,7 @@ def learn_quality_rules(stats: DataFrame, votes: DataFrame) -> list[Rule]:
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Statistics and verdict of every document; ``rule`` names the learned rule that rejects it, 0 if none."""
+    send_little_text(spark)
     folder = fresh_work_dir(spark, "text-stats")
     docs = read_table(spark, tables_dir, "documents")
     docs.select("doc_id", text_stats("text").alias("stats")).write.parquet(folder)
@@ -97,6 +99,7 @@ def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     The rules are learned from the labelled ones among ``docs``. Null texts
     count as empty and are rejected.
     """
+    send_little_text(docs.sparkSession)
     votes = pick_labelled(labels)
     labelled = docs.select("doc_id", "text").join(F.broadcast(votes), "doc_id", "left_semi")
     folder = fresh_work_dir(docs.sparkSession, "labelled-stats")

@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickindex.llm.storage import free_shuffles
+from clickindex.llm.storage import free_shuffles, send_little_text
 from clickindex.llm.suffix_array import shared_prefixes, suffix_array
 from clickindex.llm.words import mix, text_bytes, text_slices
 from clickindex.session import fresh_work_dir
@@ -333,6 +333,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH, id_col: str
     if length < GRAMS + 7:
         raise ValueError(f"a passage needs at least {GRAMS + 7} bytes")
     spark = docs.sparkSession
+    send_little_text(spark)
     folder = fresh_work_dir(spark, "passages")
 
     def stored(df: DataFrame, name: str) -> DataFrame:

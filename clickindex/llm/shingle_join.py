@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from clickindex.llm.row_numbers import number_rows
 from clickindex.llm.set_links import POSTING_TYPE, link_sets, parity_bitmap, postings, set_id, shared_groups, shared_postings
+from clickindex.llm.storage import send_little_text
 from clickindex.llm.words import mix, shingles, small_batches, text_slices, word_hashes
 from clickindex.session import fresh_work_dir
 from clickindex.sources.tables import read_table
@@ -128,6 +129,7 @@ def _placed_documents(source: DataFrame) -> DataFrame:
     Similar documents have the same root; those without words have none.
     """
     spark = source.sparkSession
+    send_little_text(spark)
     folder = fresh_work_dir(spark, "shingle-join")
 
     def stored(df: DataFrame, name: str) -> DataFrame:
