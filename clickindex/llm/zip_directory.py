@@ -12,11 +12,11 @@ from dataclasses import dataclass
 
 from clickindex.llm.storage import open_store
 
-_END = struct.Struct("<4s4H2LH")  # end of central directory
-_END64_PLACE = struct.Struct("<4sLQL")  # where the ZIP64 end record is
-_END64 = struct.Struct("<4sQ2H2L4Q")
-_ENTRY = struct.Struct("<4s6H3L5H2L")  # member in the central directory
-_LOCAL = struct.Struct("<4s5H3L2H")  # header before a member's data
+_END = "<4s4H2LH"  # end of central directory
+_END64_PLACE = "<4sLQL"  # where the ZIP64 end record is
+_END64 = "<4sQ2H2L4Q"
+_ENTRY = "<4s6H3L5H2L"  # member in the central directory
+_LOCAL = "<4s5H3L2H"  # header before a member's data
 _FULL16, _FULL32 = 0xFFFF, 0xFFFFFFFF
 
 
@@ -47,26 +47,26 @@ def list_members(path: str) -> list[Member]:
     store, inner = open_store(path)
     with store.open_input_file(inner) as file:
         length = file.size()
-        back = min(length, _END.size + _FULL16 + _END64_PLACE.size)
+        back = min(length, struct.calcsize(_END) + _FULL16 + struct.calcsize(_END64_PLACE))
         tail = file.read_at(back, length - back)
         at = tail.rfind(b"PK\x05\x06")
         if at < 0:
             raise ValueError(f"{path} is not a ZIP package")
-        _, _, _, _, count, size, start, _ = _END.unpack_from(tail, at)
+        _, _, _, _, count, size, start, _ = struct.unpack_from(_END, tail, at)
         if count == _FULL16 or _FULL32 in (size, start):
-            place = _END64_PLACE.unpack_from(tail, at - _END64_PLACE.size)
+            place = struct.unpack_from(_END64_PLACE, tail, at - struct.calcsize(_END64_PLACE))
             if place[0] == b"PK\x06\x07":
-                count, size, start = _END64.unpack(file.read_at(_END64.size, place[2]))[7:]
+                count, size, start = struct.unpack(_END64, file.read_at(struct.calcsize(_END64), place[2]))[7:]
         directory = file.read_at(size, start)
         members, at = [], 0
         for _ in range(count):
-            entry = _ENTRY.unpack_from(directory, at)
+            entry = struct.unpack_from(_ENTRY, directory, at)
             method, packed, full, name_size, extra_size, note_size, header = (*(entry[i] for i in (4, 8, 9, 10, 11, 12)), entry[16])
-            name_at = at + _ENTRY.size
+            name_at = at + struct.calcsize(_ENTRY)
             name = directory[name_at : name_at + name_size].decode("utf-8", "replace")
             extra = directory[name_at + name_size : name_at + name_size + extra_size]
             full, packed, header = _zip64_values(extra, [full, packed, header])
-            local = _LOCAL.unpack(file.read_at(_LOCAL.size, header))
-            members.append(Member(name, header + _LOCAL.size + local[9] + local[10], packed, method == 0))
+            local = struct.unpack(_LOCAL, file.read_at(struct.calcsize(_LOCAL), header))
+            members.append(Member(name, header + struct.calcsize(_LOCAL) + local[9] + local[10], packed, method == 0))
             at = name_at + name_size + extra_size + note_size
     return members
