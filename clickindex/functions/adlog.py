@@ -61,15 +61,30 @@ def event_time(payload: Column | str) -> Column:
     return F.timestamp_micros(F.try_multiply(ts["ts"], F.lit(1000)))
 
 
+_JSON_TEXT = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+# Deepest objects inside a payload that are told apart from its own fields.
+NESTED_LEVELS = 8
+
+
+def own_fields(payload: Column | str) -> Column:
+    """The text of a payload's first object without the objects inside it."""
+    text = F.substr(_col(payload), F.lit(2))
+    for _ in range(NESTED_LEVELS):
+        text = F.regexp_replace(text, rf'({_JSON_TEXT})|\{{(?:[^{{}}"]|{_JSON_TEXT})*+\}}', "$1")
+    return F.regexp_extract(text, rf'^(?:[^}}"]|{_JSON_TEXT})*+', 0)
+
+
 def number_as_written(payload: Column | str, name: str, value: Column) -> Column:
-    """A field's text with a JSON number as the payload writes it (``1.50``, ``1e5``, ``-0``).
+    """A field's text with a JSON number as the payload writes it (``1.50``, ``1e5``, ``-0``, ``1e400``).
 
     The JSON reader returns such numbers in its own form. Their text is taken
-    from the last place in the payload that gives the field the same number.
+    from the last place among the payload's own fields that gives the field the
+    same number.
     """
-    written = F.regexp_extract_all(_col(payload), F.lit(rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
-    same = F.filter(written, lambda text: text.try_cast("double") == value.try_cast("double"))
-    rewritten = value.rlike(r"^-?[0-9]+\.[0-9]+(E-?[0-9]+)?$|^-?0$")
+    written = F.regexp_extract_all(own_fields(payload), F.lit(rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    number = F.replace(value, F.lit('"'), F.lit("")).try_cast("double")
+    same = F.filter(written, lambda text: text.try_cast("double") == number)
+    rewritten = value.rlike(r'^-?[0-9]+\.[0-9]+(E-?[0-9]+)?$|^-?0$|^"-?Infinity"$')
     return F.when(rewritten, F.coalesce(F.try_element_at(same, F.lit(-1)), value)).otherwise(value)
 
 

@@ -16,7 +16,7 @@ again after a map-side partial aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickindex.functions.adlog import (
@@ -216,3 +216,39 @@ def click_through_rate(lines: DataFrame) -> DataFrame:
     """The click-rate report from raw log lines (``log, seq, line``)."""
     events = events_by_line(lines, ["log", "seq", "impression_id", "referrer", "ad_id", "is_impression", "parse_status"])
     return with_report_text(placement_counts(attribute_clicks(events)))
+
+
+def click_rate_changes(events: DataFrame) -> DataFrame:
+    """What the log rows of each day changed in the click-rate report, per placement.
+
+    ``events`` are distinct parsed lines with the ``day`` on which they arrived. Each
+    impression id has one row per day with news, which adds its new share of the
+    report and takes back the one before; so a late impression moves its clicks from
+    ``('', '')`` to its placement. A placement's changes add up to its figures.
+    """
+    usable = events.where(F.col("parse_status") != STATUS_MISSING_ID)
+    daily = usable.groupBy("impression_id", "day").agg(
+        F.max(F.when(F.col("is_impression"), F.struct("referrer", "ad_id"))).alias("shown"),
+        F.count_if(~F.col("is_impression")).alias("clicks"),
+    )
+    so_far = Window.partitionBy("impression_id").orderBy("day")
+    shares = daily.select(
+        "impression_id", "day", F.max("shown").over(so_far).alias("shown"), F.sum("clicks").over(so_far).alias("clicks")
+    )
+    nobody = F.struct(F.lit("").alias("referrer"), F.lit("").alias("ad_id"))
+    share = F.struct(F.coalesce("shown", nobody).alias("placement"), F.col("clicks"), (F.col("clicks") == 0).cast("int").alias("unclicked"))
+    shares = shares.select("impression_id", "day", share.alias("now")).withColumn("before", F.lag("now").over(so_far))
+    moves = shares.select("day", F.explode(F.array(F.struct(F.lit(1).alias("sign"), F.col("now").alias("s")), F.struct(F.lit(-1).alias("sign"), F.col("before").alias("s")))).alias("m"))
+    moves = moves.where("m.s is not null").select("day", "m.s.placement.*", "m.sign", "m.s.clicks", "m.s.unclicked")
+    changed = moves.groupBy("day", "referrer", "ad_id").agg(
+        F.sum(F.col("sign") * F.col("clicks")).alias("more_clicks"), F.sum(F.col("sign") * F.col("unclicked")).alias("more_unclicked")
+    )
+    changed = changed.where("more_clicks <> 0 or more_unclicked <> 0")
+    report = Window.partitionBy("referrer", "ad_id").orderBy("day")
+    totals = changed.withColumn("clicks", F.sum("more_clicks").over(report)).withColumn("unclicked", F.sum("more_unclicked").over(report))
+    totals = totals.withColumn("prev_clicks", F.col("clicks") - F.col("more_clicks"))
+    totals = totals.withColumn("prev_unclicked", F.col("unclicked") - F.col("more_unclicked"))
+    return totals.select(
+        "day", "referrer", "ad_id", "clicks", "unclicked", click_rate("clicks", "unclicked").alias("rate"),
+        "prev_clicks", "prev_unclicked", click_rate("prev_clicks", "prev_unclicked").alias("prev_rate"),
+    )

@@ -46,6 +46,11 @@ def file_lines(files: DataFrame, keys: list[str] | None = None, text: str = "con
     return src.mapInArrow(fn, schema)
 
 
+def running_offsets(rows: DataFrame) -> DataFrame:
+    """``path, split, text`` with the ``offset`` of each text in its split, in the order in which a scan yields them."""
+    return rows.mapInArrow(layout.running_offsets, "path string, split bigint, text string, offset bigint")
+
+
 def token_positions(files: DataFrame, keys: list[str] | None = None, text: str = "content") -> DataFrame:
     """One row per token: keys, ``token_no``, ``byte_offset``, ``line_offset``, ``token``."""
     keys = keys if keys is not None else ["path"]

@@ -9,7 +9,8 @@ object per line or token. A file's lines never leave the task that read it.
 Rules shared by every output:
 
 * a line ends at LF, CRLF or a lone CR, none of which belongs to it; text after
-  the last terminator is a last line; an empty text has no lines;
+  the last terminator is a last line; a text that is empty or holds nothing but a
+  dropped byte-order mark has no lines;
 * a leading U+FEFF (bytes EF BB BF) is left out of the first line's text and
   out of tokens, but its bytes count in offsets;
 * a token is a maximal run of bytes other than space, tab, LF, CR and form
@@ -91,6 +92,9 @@ class _Layout:
         first_line = line_start == rs[line_row]
         text_start[first_line & self.bom_skip[line_row]] += 3
         text_start = np.minimum(text_start, text_end)
+        # A row that holds nothing but the mark has no lines.
+        held = ~(self.bom_skip & (lengths == 3))[line_row]
+        line_start, line_row, text_start, text_end = line_start[held], line_row[held], text_start[held], text_end[held]
         self.line_start, self.line_row, self.text_start, self.text_end = line_start, line_row, text_start, text_end
 
         # Tokens.
@@ -204,6 +208,28 @@ def split_lines(batches: Iterator[pa.RecordBatch], keys: list[str], text_col: st
             )
 
 
+def running_offsets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Where each row of ``path, split, text`` starts in its split, every text being followed by one byte.
+
+    The rows of a split follow each other in one task.
+    """
+    now, before = None, 0
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        sizes = np.asarray(pc.binary_length(batch.column(2)).to_numpy(zero_copy_only=False), np.int64) + 1
+        path = batch.column(0).dictionary_encode().indices.to_numpy(zero_copy_only=False)
+        split = batch.column(1).to_numpy(zero_copy_only=False)
+        heads = np.flatnonzero(np.concatenate([[True], (path[1:] != path[:-1]) | (split[1:] != split[:-1])]))
+        total = np.concatenate([[0], np.cumsum(sizes)])
+        offsets = total[:-1] - np.repeat(total[heads], np.diff(np.append(heads, len(sizes))))
+        first = (batch.column(0)[0].as_py(), int(split[0]))
+        if first == now:
+            offsets[: heads[1] if len(heads) > 1 else len(sizes)] += before
+        now, before = (batch.column(0)[len(sizes) - 1].as_py(), int(split[-1])), int(offsets[-1] + sizes[-1])
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(offsets)], names=["path", "split", "text", "offset"])
+
+
 def token_positions(batches: Iterator[pa.RecordBatch], keys: list[str], text_col: str) -> Iterator[pa.RecordBatch]:
     """One output row per token: keys, token_no, byte_offset, line_offset, token."""
     for batch in batches:

@@ -24,6 +24,7 @@ from clickindex.functions.adlog import (
     utc_day,
 )
 from clickindex.operators import adevents as ae
+from clickindex.operators.sites import same_sites
 from clickindex.operators.ordering import number_rows, top_rows
 from clickindex.session import fresh_work_dir
 from clickindex.sources.tables import read_ad_logs
@@ -129,6 +130,25 @@ def ctr_by_referrer(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ae.placement_counts(_attribution(spark, tables_dir), ["referrer"])
 
 
+def referrer_variants_unicode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Referrers that are one site in other letter case, outer blanks or Unicode form, with the site's traffic together."""
+    return same_sites(ctr_by_referrer(spark, tables_dir))
+
+
+def click_rate_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each day's new log rows changed in the click-rate report.
+
+    The changes are stored by day, so a consumer can read one day's folder alone.
+    """
+    events = _events(spark, tables_dir, extra=["ingested_at"]).withColumn("day", utc_day("ingested_at"))
+    folder = fresh_work_dir(spark, "click-rate-changes")
+    ae.click_rate_changes(events).repartition("day").write.partitionBy("day").parquet(folder)
+    rows = spark.read.schema(
+        "referrer string, ad_id string, clicks bigint, unclicked bigint, rate double, prev_clicks bigint, prev_unclicked bigint, prev_rate double, day date"
+    ).parquet(folder)
+    return rows.select("day", *[c for c in rows.columns if c != "day"])
+
+
 def ctr_by_ad(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Click rate per ad (the impression's ad) over all referrers."""
     return ae.placement_counts(_attribution(spark, tables_dir), ["ad_id"])

@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 
 from clickindex.functions.text import base_name, is_readable_path
 from clickindex.operators import corpus as C
+from clickindex.operators import passages as P
 from clickindex.operators import search as S
 from clickindex.operators import similarity as SIM
-from clickindex.operators.changes import apply_changes
+from clickindex.operators.changes import apply_changes, change_log
 from clickindex.operators.ordering import top_rows
+from clickindex.operators.pieces import lines_of_pieces
+from clickindex.operators.segments import SEGMENT_SIZE, posting_segments
 from clickindex.operators.sketches import frequent_tokens
-from clickindex.sources.tables import read_corpus_changes, read_corpus_files
+from clickindex.sources.tables import read_corpus_changes, read_corpus_files, read_table
 
 
 def _readable(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -163,6 +166,29 @@ def corpus_apply_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return apply_changes(read_corpus_files(spark, tables_dir), read_corpus_changes(spark, tables_dir))
 
 
+def corpus_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Who changed which file and why, the lines gained and lost, and whether the change still stands."""
+    return change_log(
+        read_corpus_files(spark, tables_dir), read_corpus_changes(spark, tables_dir), read_table(spark, tables_dir, "change_notes")
+    )
+
+
+def index_segments(spark: SparkSession, tables_dir: str, segment_size: int = SEGMENT_SIZE) -> DataFrame:
+    """The inverted index with each token's postings in numbered segments of limited length."""
+    return posting_segments(C.posting_counts(_tokens(spark, tables_dir)), segment_size)
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of neighbouring tokens that follow each other more often than chance explains."""
+    return P.collocations(_readable(spark, tables_dir))
+
+
+def log_line_offsets_bom(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every line of raw log files that were shipped in pieces, with the byte offset where it starts."""
+    pieces = read_table(spark, tables_dir, "log_pieces").select(F.col("log_file").alias("file"), "piece_id", F.col("data").alias("text"))
+    return lines_of_pieces(pieces).select(F.col("file").alias("log_file"), "byte_offset", "line")
+
+
 # ----------------------------------------------------------------- search
 
 
@@ -182,17 +208,27 @@ def phrase_search(spark: SparkSession, tables_dir: str, queries: DataFrame) -> D
     return S.phrase_search(queries, C.token_occurrences(_readable(spark, tables_dir)))
 
 
+def best_passages(spark: SparkSession, tables_dir: str, queries: DataFrame) -> DataFrame:
+    """For each query and file that holds all its terms, the shortest passage with every term."""
+    return P.best_passages(queries, _readable(spark, tables_dir))
+
+
 __all__ = [
     "approx_distinct_tokens",
     "approx_top_tokens",
     "base_name_collisions",
+    "best_passages",
+    "collocations",
     "corpus_apply_changes",
+    "corpus_change_log",
     "corpus_file_profile",
     "corpus_lines",
     "document_frequency",
     "duplicate_files",
     "duplicate_lines",
+    "index_segments",
     "inverted_index",
+    "log_line_offsets_bom",
     "lines_with_offsets",
     "near_duplicate_files",
     "offset_keyed_lines",

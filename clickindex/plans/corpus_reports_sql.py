@@ -28,6 +28,7 @@ pieces AS (
     FROM unbommed,
          LATERAL (SELECT unnest(regexp_extract_all(content, '[^\r\n]*(?:\r\n|\r|\n)|[^\r\n]+')) AS piece,
                          generate_subscripts(regexp_extract_all(content, '[^\r\n]*(?:\r\n|\r|\n)|[^\r\n]+'), 1) AS line_no) p
+    WHERE content <> chr(65279)
 ),
 line_rows AS (
     SELECT path, regexp_extract(path, '[^/]*$') AS file_name, line_no,
@@ -102,7 +103,7 @@ CORPUS_FILE_PROFILE_SQL = (
     "WITH f AS (SELECT path, content, "
     "CASE WHEN starts_with(content, chr(65279)) THEN substr(content, 2) ELSE content END AS body FROM corpus_files), "
     "p AS (SELECT path, content, body, "
-    "regexp_extract_all(content, '[^\\r\\n]*(?:\\r\\n|\\r|\\n)|[^\\r\\n]+') AS pieces FROM f) "
+    "regexp_extract_all(CASE WHEN content = chr(65279) THEN '' ELSE content END, '[^\\r\\n]*(?:\\r\\n|\\r|\\n)|[^\\r\\n]+') AS pieces FROM f) "
     "SELECT path, regexp_matches(path, '(^|/)[_.]') AS skipped, strlen(content)::BIGINT AS bytes, "
     "len(pieces)::BIGINT AS lines, "
     "len(list_filter(list_transform(pieces, lambda x, i: CASE WHEN i = 1 AND starts_with(content, chr(65279)) THEN substr(x, 2) ELSE x END), "

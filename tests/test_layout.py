@@ -16,6 +16,8 @@ BOM = "\ufeff".encode()
 
 def reference_lines(text: str):
     data = text.encode()
+    if data == BOM:
+        return []
     out, start, i, n = [], 0, 0, 0
     while i < len(data):
         if data[i] in (10, 13):
