@@ -337,7 +337,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH, id_col: str
     folder = fresh_work_dir(spark, "passages")
 
     def stored(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{folder}/{name}")
+        df.write.option("compression", "zstd").parquet(f"{folder}/{name}")
         del df
         free_shuffles(spark)
         return spark.read.parquet(f"{folder}/{name}")
