@@ -20,7 +20,7 @@ from clickindex.functions.text import line_tokens
 from clickindex.operators import adevents as ae
 from clickindex.operators import corpus as C
 from clickindex.sources.sinks import write_kv_text
-from clickindex.sources.textfiles import read_corpus, read_log_lines, read_whole_files
+from clickindex.sources.textfiles import read_corpus, read_lines_with_offset, read_log_lines
 
 
 def run_click_rate(spark: SparkSession, impressions_path: str, clicks_path: str, output_path: str) -> DataFrame:
@@ -55,8 +55,7 @@ def run_offset_keyed_lines(spark: SparkSession, input_path: str, output_path: st
 
     Returns the rows that were written.
     """
-    files = read_whole_files(spark, input_path)
-    lines = C.file_lines(C.spread(files)).select("byte_offset", "line")
+    lines = read_lines_with_offset(spark, input_path).select("byte_offset", "line")
     ordered = lines.orderBy("byte_offset", "line")
     write_kv_text(ordered, "byte_offset", "line", output_path)
     return lines
