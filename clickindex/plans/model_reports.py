@@ -12,6 +12,7 @@ from clickindex.functions.adlog import STATUS_OK
 from clickindex.functions.text import tokens
 from clickindex.operators import adevents as ae
 from clickindex.operators import corpus as C
+from clickindex.operators.effects import COMMON, RIGHT, fit_crossed_effects
 from clickindex.operators.models import click_model_pipeline, cluster_documents, fit_beta_binomial
 from clickindex.session import checkpoint_root
 from clickindex.sources.tables import read_ad_logs, read_corpus_files
@@ -139,3 +140,35 @@ def placement_rate_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.greatest(F.lit(0.0), mean - INTERVAL_Z * sd).alias("lower"),
         F.least(F.lit(1.0), mean + INTERVAL_Z * sd).alias("upper"),
     )
+
+
+def ad_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each ad's click rate as it would be on an average referrer.
+
+    An ad shown on good sites draws many clicks whatever its own power. The chance
+    that an impression id is clicked is therefore split into a common part, an
+    effect of its referrer and one of its ad (see ``operators.effects``), and
+    ``adjusted_rate`` leaves the referrer's out. It is null on every row if no id
+    was clicked or all were. Ids without a referrer, an ad or an id text are left out.
+    """
+    attribution = ae.attribute_clicks(ae.events_by_line(read_ad_logs(spark, tables_dir), _EVENT_KEYS))
+    ids = attribution.where("not is_orphan and impression_id <> '' and referrer is not null and ad_id is not null")
+    cells = ids.groupBy(F.col("referrer").alias("left"), F.col("ad_id").alias("right")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("clicks") > 0).alias("k")
+    )
+    checkpoint_root(spark)
+    return adjusted_rates(cells.checkpoint())
+
+
+def adjusted_rates(cells: DataFrame) -> DataFrame:
+    """``ad_id, impressions, clicked, raw_rate, adjusted_rate`` from ``left, right, n, k`` (referrer, ad, ids, clicked ids)."""
+    ads = cells.groupBy(F.col("right").alias("ad_id")).agg(F.sum("n").alias("impressions"), F.sum("k").alias("clicked"))
+    ads = ads.withColumn("raw_rate", F.col("clicked") / F.col("impressions"))
+    effects = fit_crossed_effects(cells)
+    if effects is None:
+        return ads.withColumn("adjusted_rate", F.lit(None).cast("double"))
+    common = effects.where(F.col("side") == COMMON).first()["x"]
+    rates = effects.where(F.col("side") == RIGHT).select(
+        F.col("id").alias("ad_id"), (1 / (1 + F.exp(-(F.col("x") + common)))).alias("adjusted_rate")
+    )
+    return ads.join(rates, "ad_id")
