@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from clickindex.session import fresh_work_dir
@@ -47,16 +47,29 @@ def _sums(cells: DataFrame, effects: DataFrame) -> DataFrame:
         F.inline(keys), (F.col("k") * F.col("score") - F.col("n") * softplus).alias("l"),
         (F.col("k") - F.col("n") * F.col("rate")).alias("u"), "w", (F.col("w") * F.col("along")).alias("v"),
     )
-    sums = parts.groupBy("side", "id").agg(*(F.sum(c).alias(c) for c in "luwv"))
+    # The effects' own rows join the sums of their cells in one aggregate.
+    own = effects.columns[2:]
+    rows = parts.unionByName(effects, allowMissingColumns=True)
+    sums = rows.groupBy("side", "id").agg(*(F.sum(c).alias(c) for c in "luwv"), *(F.max(c).alias(c) for c in own))
     penalty = F.when(F.col("side") == COMMON, 0.0).otherwise(1.0)
-    return effects.join(sums, ["side", "id"]).select(
+    return sums.select(
         *effects.columns, F.col("l").alias("likelihood"), (F.col("u") - penalty * F.col("x")).alias("g"),
         (F.col("w") + penalty).alias("d"), (F.col("v") + penalty * F.col("p")).alias("h"),
     )
 
 
-def _totals(table: DataFrame, *values: Column) -> list[float]:
-    return list(table.agg(*(F.sum(v) for v in values)).first())
+class _Tables:
+    """Stored tables of one search, each with sums taken while it is written."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark, self.folder, self.count = spark, fresh_work_dir(spark, "effects"), 0
+
+    def store(self, table: DataFrame, *values: Column) -> tuple[DataFrame, list[float]]:
+        self.count += 1
+        path, seen = f"{self.folder}/{self.count}", Observation()
+        table.observe(seen, *(F.sum(v).alias(f"v{i}") for i, v in enumerate(values))).write.parquet(path)
+        # The layout is known, so no file is opened to find it.
+        return self.spark.read.schema(table.schema).parquet(path), [seen.get[f"v{i}"] for i in range(len(values))]
 
 
 def fit_crossed_effects(cells: DataFrame) -> DataFrame | None:
@@ -65,17 +78,10 @@ def fit_crossed_effects(cells: DataFrame) -> DataFrame | None:
     ``cells`` is ``left, right, n, k``: k times yes in n trials, one row per pair,
     nothing null. Without both a yes and a no there is no maximum, and the result is None.
     """
-    spark, folder = cells.sparkSession, fresh_work_dir(cells.sparkSession, "effects")
-    stored = 0
-
-    def store(table: DataFrame) -> DataFrame:
-        nonlocal stored
-        stored += 1
-        table.write.parquet(f"{folder}/{stored}")
-        return spark.read.parquet(f"{folder}/{stored}")
-
-    cells = store(cells.select(F.lit("").alias("id0"), F.col("left").alias("id1"), F.col("right").alias("id2"), "n", "k"))
-    yes, trials = _totals(cells, F.col("k"), F.col("n"))
+    spark, tables = cells.sparkSession, _Tables(cells.sparkSession)
+    cells, (yes, trials) = tables.store(
+        cells.select(F.lit("").alias("id0"), F.col("left").alias("id1"), F.col("right").alias("id2"), "n", "k"), F.col("k"), F.col("n")
+    )
     if not yes or yes == trials:
         return None
     keys = [cells.select(F.lit(side).alias("side"), F.col(f"id{side}").alias("id")).distinct() for side in (LEFT, RIGHT)]
@@ -85,17 +91,15 @@ def fit_crossed_effects(cells: DataFrame) -> DataFrame | None:
 
     x, g, d, r, p, h = (F.col(c) for c in "xgdrph")
     objective = F.when(F.col("side") == COMMON, F.col("likelihood")).otherwise(-x * x / 2)
-    at = store(_sums(cells, effects))
-    best, slope = _totals(at, objective, g * g)
+    at, (best, slope) = tables.store(_sums(cells, effects), objective, g * g)
     for _ in range(MOST_STEPS):
         if math.sqrt(slope) <= TOLERANCE:
             return at.select("side", "id", "x")
-        step = _newton_step(cells, at.select("side", "id", "x", F.lit(0.0).alias("y"), g.alias("r"), (g / d).alias("p")), slope, store)
+        step = _newton_step(cells, at.select("side", "id", "x", F.lit(0.0).alias("y"), g.alias("r"), (g / d).alias("p")), slope, tables)
         size = 1.0
         while True:
             moved = step.select("side", "id", (x + size * F.col("y")).alias("x"), F.lit(0.0).alias("p"))
-            tried = store(_sums(cells, moved))
-            value, new_slope = _totals(tried, objective, g * g)
+            tried, (value, new_slope) = tables.store(_sums(cells, moved), objective, g * g)
             if value >= best - 1e-12 * abs(best) or size < 1e-6:
                 break
             size /= 2
@@ -103,7 +107,7 @@ def fit_crossed_effects(cells: DataFrame) -> DataFrame | None:
     raise ArithmeticError(f"the effects did not settle in {MOST_STEPS} steps")
 
 
-def _newton_step(cells: DataFrame, search: DataFrame, slope: float, store) -> DataFrame:
+def _newton_step(cells: DataFrame, search: DataFrame, slope: float, tables: _Tables) -> DataFrame:
     """Solve Hessian * y = gradient closely enough for the next step, by conjugate gradients.
 
     ``search`` holds the solution ``y``, the residual ``r`` and the direction ``p``.
@@ -112,8 +116,9 @@ def _newton_step(cells: DataFrame, search: DataFrame, slope: float, store) -> Da
     r, p, h, d = (F.col(c) for c in "rphd")
     goal = max(TOLERANCE / 4, math.sqrt(slope) * min(0.1, math.sqrt(slope) / 10))
     for _ in range(MOST_PASSES):
-        search = store(_sums(cells, search).drop("likelihood", "g"))
-        along, rr, hr, hh, r2, hr2, h2 = _totals(search, p * h, r * r / d, h * r / d, h * h / d, r * r, h * r, h * h)
+        search, (along, rr, hr, hh, r2, hr2, h2) = tables.store(
+            _sums(cells, search).drop("likelihood", "g"), p * h, r * r / d, h * r / d, h * h / d, r * r, h * r, h * h
+        )
         size = rr / along
         turn = max(0.0, rr - 2 * size * hr + size * size * hh) / rr
         rest = r - size * h
