@@ -39,7 +39,7 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGITS = re.compile(r"[0-9]+")
 _SCHEME = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+.-")
 _LOGIN = re.compile(r"://[^\s/@:?#]+(?::[^\s/@?#]*)?@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*")
-_AFTER_CUE = re.compile(r"(?ai:\x20?(?:number|no\.?|nr\.?))?[\x20:#=]{1,3}")
+_AFTER_CUE = re.compile(r"(?ai:[\x20_-]?(?:number|no\.?|nr\.?))?[\x20:#=]{1,3}(?ai:is[\x20:]{1,2})?")
 _IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
 #: Characters of an IBAN by country, without spaces.
 IBAN_LENGTHS = {
@@ -55,8 +55,9 @@ IBAN_LENGTHS = {
 #: An IBAN ends at its country's length, whatever follows; one of an unlisted country, where its characters end.
 _IBAN_OF = {c: re.compile(rf"[A-Z]{{2}}[0-9]{{2}}(?:\x20?[A-Z0-9]){{{n - 4}}}") for c, n in IBAN_LENGTHS.items()}
 _LOWER = {ord(c): ord(c) + 32 for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"}
-_SSN = re.compile(r"(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9])")
-_ACCOUNT = re.compile(r"[0-9]{8,17}(?![0-9A-Za-z])")
+_SSN = re.compile(r"(?!000|666|9)[0-9]{3}([\x20-])(?!00)[0-9]{2}\1(?!0000)[0-9]{4}(?![0-9])")
+#: Digits in one run, or three or four groups of four; two groups may be a span of years.
+_ACCOUNT = re.compile(r"(?:[0-9]{8,17}|[0-9]{4}(?:-[0-9]{4}){2,3})(?![0-9A-Za-z])")
 
 
 @Lazy
@@ -140,7 +141,7 @@ def personal_spans(text: str) -> list[dict]:
             if start < at and (m := _LOGIN.match(text, at)):
                 free["login"] = m.end()
                 found.append(("login", start, m.end()))
-        elif last + 1 >= free["account"] and (span := _account(text, last + 1)):
+        elif last + 1 >= free["account"] and not text[max(at - 1, 0) : at].isalpha() and (span := _account(text, last + 1)):
             free["account"] = span[1]
             found.append(("account", *span))
     return ordered_spans(found, KINDS)

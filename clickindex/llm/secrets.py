@@ -40,8 +40,14 @@ SENSITIVE = (
     "password", "passwd", "passphrase", "secret", "token", "credential", "private_key", "access_key", "api_key",
     "apikey", "authorization", "bearer", "signature",
 )
+#: Parts of these words; a text without any of them needs no search.
+_STEMS = ("pass", "secret", "token", "credential", "key", "authorization", "bearer", "signature")
+_ASSIGNED = r"(?=[\"'\x20]{0,3}[:=])"
+#: A sensitive word and the value, which may have dotted parts. Up to two further words ("secret access key")
+#: may stand between them before a colon or an equals sign; in running text they would announce anything.
 _CANDIDATE = re.compile(
-    rf"(?ai:{'|'.join(SENSITIVE)})[^A-Za-z0-9\n]{{1,8}}(?ai:is\x20|basic\x20|bearer\x20)?([A-Za-z0-9+/_=~-]{{16,}})"
+    rf"(?ai:{'|'.join(SENSITIVE).replace('_', '[_ -]?')}|(?<![a-z])pass{_ASSIGNED})(?ai:(?:[_\x20-][a-z]{{1,12}}){{1,2}}{_ASSIGNED})?"
+    r"[^A-Za-z0-9\n]{1,8}(?ai:is\x20|basic\x20|bearer\x20)?([A-Za-z0-9+/_=~-][A-Za-z0-9+/_=~.-]{14,}[A-Za-z0-9+/_=~-])"
 )
 
 #: Common code words and identifiers with which the compressor is primed.
@@ -100,7 +106,7 @@ def secret_spans(text: str) -> list[dict]:
     folded = text.lower()
     if any(name in folded for name in _NAMES):
         found += [("assign", *m.span()) for m in _ASSIGN.finditer(text) if len(m[1]) >= 8]
-    if any(word in folded for word in SENSITIVE):
+    if any(stem in folded for stem in _STEMS):
         known = [(start, end) for _, start, end in found]
         for m in _CANDIDATE.finditer(text):
             start, end = m.span(1)

@@ -80,11 +80,34 @@ def test_account_numbers_in_common_spellings():
         "ACCT NO. 12345678": "12345678",
         "\u0130 IBAN GB82 WEST 1234 5698 7654 32 BIC NWBKGB2L": "GB82 WEST 1234 5698 7654 32",
         "Iban: GB82WEST12345698765432 2024": "GB82WEST12345698765432",
+        "account number is 12345678": "12345678",
+        "account-number: 12345678": "12345678",
+        "SSN 123 45 6789": "123 45 6789",
+        "Account Number: 1234-5678-9012": "1234-5678-9012",
     }
     for text, number in cases.items():
         assert [text[s["start"] : s["end"]] for s in personal_data.personal_spans(text) if s["kind"] == "account"] == [number]
 
 
+def test_words_that_contain_a_cue_and_dates_are_no_accounts():
+    for text in ("Taliban 20010911", "account 2024-01-02", "account 2001-2005", "accounts 12345678"):
+        assert personal_data.personal_spans(text) == []
+
+
+def test_secrets_after_common_names():
+    # Made-up random keys, alone and as a token of three dotted parts.
+    rng = random.Random(5)
+    key, *parts = ("".join(rng.choices(string.ascii_letters + string.digits, k=k)) for k in (40, 36, 90, 43))
+    for before, value, after in [
+        ("SECRET_KEY = '", key, "'"), ("secret_key: ", key, ""), ("private key: ", key, "\n"), ("DB_PASS=", key, ""),
+        ("aws_secret_access_key = ", key, ""), ("Authorization: Bearer ", ".".join(parts), "."),
+    ]:
+        spans = secrets.secret_spans(before + value + after)
+        assert spans == [{"kind": "novel", "start": len(before), "end": len(before + value)}], before
+    for text in ("pass the salt and-pepper-to-table-12", "the secret of the well-known-author-of-1984", "passing key: figures-for-2024-and-2025"):
+        assert secrets.secret_spans(text) == []
+
+
 def test_random_strings_are_novel_and_placeholders_are_not():
     # A made-up random key, and a placeholder.
     assert [s["kind"] for s in secrets.secret_spans("credential is Zk3vQ9xT7Lm2Rw8YbN4c")] == ["novel"]
