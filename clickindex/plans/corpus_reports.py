@@ -16,11 +16,13 @@ from clickindex.operators import corpus as C
 from clickindex.operators import passages as P
 from clickindex.operators import search as S
 from clickindex.operators import similarity as SIM
+from clickindex.operators import spelling
 from clickindex.operators.changes import apply_changes, change_log
 from clickindex.operators.ordering import top_rows
 from clickindex.operators.pieces import lines_of_pieces
 from clickindex.operators.segments import SEGMENT_SIZE, posting_segments
 from clickindex.operators.sketches import frequent_tokens
+from clickindex.session import checkpoint_root
 from clickindex.sources.tables import read_corpus_changes, read_corpus_files, read_table
 
 
@@ -50,6 +52,12 @@ def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.token_counts(_tokens(spark, tables_dir))
 
 
+def spelling_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each token the commonest one a letter away, to offer when a search finds little."""
+    checkpoint_root(spark)
+    return spelling.spelling_suggestions(token_counts(spark, tables_dir).checkpoint())
+
+
 def document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per token: readable files (by path) holding it, and its occurrences."""
     return C.document_frequency(_tokens(spark, tables_dir))
