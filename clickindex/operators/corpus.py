@@ -162,6 +162,22 @@ def query_terms(queries: DataFrame, keep_order: bool = False) -> DataFrame:
     return split.select("query_id", "term").distinct()
 
 
+#: Most distinct texts of which every task gets the hashes.
+MOST_KEYS = 1 << 20
+
+
+def holding(rows: DataFrame, column: str, texts: DataFrame) -> DataFrame:
+    """The rows whose ``column`` is in the only column of ``texts``, or all rows if those are too many to hand to every task.
+
+    Rows are compared by a hash, so a later join by the text itself has to follow.
+    It then shuffles only what it needs.
+    """
+    keys = texts.select(F.xxhash64(texts.columns[0]).alias("_key")).distinct()
+    if keys.count() > MOST_KEYS:
+        return rows
+    return rows.join(F.broadcast(keys), F.xxhash64(column) == F.col("_key"), "left_semi")
+
+
 def rarest_terms(terms: DataFrame, frequency: DataFrame) -> DataFrame:
     """Per query, its term with the smallest ``frequency.n`` (ties by term position or text).
 

@@ -8,10 +8,12 @@ no file is compared with every query.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickindex.operators.corpus import query_terms, rarest_terms
+from clickindex.functions.text import tokens
+from clickindex.operators.corpus import holding, query_terms, rarest_terms
+from clickindex.session import stored
 
 TOP_FILES = 10
 
@@ -88,28 +90,54 @@ def ranked_search(queries: DataFrame, weights: DataFrame, top: int = TOP_FILES,
     return pruned.unionByName(full).select("query_id", F.col("rank").cast("int").alias("rank"), "path", "score")
 
 
-def phrase_search(queries: DataFrame, occurrences: DataFrame) -> DataFrame:
-    """Files where the query terms occur as consecutive tokens, with the match count.
+def _grams(words: Column) -> Column:
+    """Every two neighbouring words, joined by a blank; a single word stands alone."""
+    n = F.greatest(F.size(words) - 1, F.lit(1))
+    pairs = F.arrays_zip(F.slice(words, F.lit(1), n).alias("a"), F.slice(words, F.lit(2), n).alias("b"))
+    return F.transform(pairs, lambda p: F.concat_ws(" ", p["a"], p["b"]))
+
 
-    ``occurrences`` is ``path, token_no, token``. Each query is anchored on
-    its rarest term: every occurrence of that term at position p proposes the
-    start p - (its position in the query). A start is a match when every
-    term of the query sits at its offset from the start, which is checked
-    with an equi-join on (path, position, token). Overlapping matches count.
+def _places(files: DataFrame, grams: DataFrame) -> DataFrame:
+    """``path, token_no, gram`` wherever a file holds one of ``grams``: a token, or two neighbouring ones.
+
+    Unless there are very many grams, every task gets their hashes, so that the rest
+    of the text is dropped where it is read.
     """
-    terms = query_terms(queries, keep_order=True)
-    # Tokens that no query holds are dropped before anything is shuffled by file.
-    occ = occurrences.select("path", "token_no", "token").join(terms.select(F.col("term").alias("token")).distinct(), "token", "left_semi")
-    n_terms = terms.groupBy("query_id").agg(F.count(F.lit(1)).alias("_n"))
-    frequency = occ.groupBy("token").agg(F.count(F.lit(1)).alias("n"))
-    anchors = rarest_terms(terms, frequency).where(F.col("n") > 0)
-    starts = anchors.join(occ.withColumnRenamed("token", "term"), "term").select(
-        "query_id", "path", (F.col("token_no") - F.col("term_idx")).alias("_start")
+    words = files.select("path", tokens("content").alias("t"))
+    zipped = F.arrays_zip(F.col("t").alias("a"), F.slice("t", F.lit(2), F.size("t")).alias("b"))
+    places = words.select("path", F.posexplode(zipped).alias("token_no", "p")).select(
+        "path", "token_no", F.explode(F.array(F.col("p.a"), F.concat("p.a", F.lit(" "), "p.b"))).alias("gram")
     )
-    wanted = starts.join(terms, "query_id").select(
-        "query_id", "path", "_start", (F.col("_start") + F.col("term_idx")).alias("token_no"), F.col("term").alias("token")
+    return holding(places, "gram", grams)
+
+
+def phrase_search(queries: DataFrame, files: DataFrame) -> DataFrame:
+    """Files where the query terms occur as consecutive tokens, with the match count.
+
+    ``files`` is ``path, content``. A query is looked up by its pairs of neighbouring
+    terms, since a pair is much rarer than its words. Up to two terms are one
+    lookup. A longer query is anchored on its rarest pair: each place of it proposes
+    a start, which is a match when every other pair sits at its offset from there.
+    Overlapping matches count.
+    """
+    asked = queries.select("query_id", tokens("text").alias("t")).where(F.size("t") > 0)
+    steps = stored(asked.select("query_id", F.size("t").alias("n"), F.posexplode(_grams(F.col("t"))).alias("step", "gram")), "phrases")
+    short, long = steps.where("n <= 2"), steps.where("n > 2")
+    counts = _places(files, short.select("gram")).groupBy("path", "gram").agg(F.count(F.lit(1)).alias("matches"))
+    found = counts.join(short, "gram").select("query_id", "path", "matches")
+    if long.isEmpty():
+        return found
+    frequency = _places(files, long.select("gram")).groupBy(F.col("gram").alias("token")).agg(F.count(F.lit(1)).alias("n"))
+    terms = long.select("query_id", F.col("step").alias("term_idx"), F.col("gram").alias("term"))
+    anchors = stored(rarest_terms(terms, frequency).where(F.col("n") > 0), "anchors")
+    if anchors.isEmpty():
+        return found
+    long = long.join(anchors, "query_id", "left_semi")
+    places = _places(files, long.select("gram"))
+    starts = anchors.join(places.withColumnRenamed("gram", "term"), "term").select(
+        "query_id", "path", (F.col("token_no") - F.col("term_idx")).alias("start")
     )
-    found = wanted.join(occ, ["path", "token_no", "token"], "left_semi")
-    per_start = found.groupBy("query_id", "path", "_start").agg(F.count(F.lit(1)).alias("_hits"))
-    matched = per_start.join(n_terms, "query_id").where(F.col("_hits") == F.col("_n"))
-    return matched.groupBy("query_id", "path").agg(F.count(F.lit(1)).alias("matches"))
+    wanted = starts.join(long, "query_id").withColumn("token_no", F.col("start") + F.col("step"))
+    hits = wanted.join(places, ["path", "token_no", "gram"], "left_semi").groupBy("query_id", "path", "start", "n").agg(F.count(F.lit(1)).alias("hits"))
+    matched = hits.where("hits = n - 1").groupBy("query_id", "path").agg(F.count(F.lit(1)).alias("matches"))
+    return found.unionByName(matched)

@@ -213,7 +213,7 @@ def ranked_search(spark: SparkSession, tables_dir: str, queries: DataFrame) -> D
 
 def phrase_search(spark: SparkSession, tables_dir: str, queries: DataFrame) -> DataFrame:
     """Files where a query's terms occur as consecutive tokens, with the number of matches."""
-    return S.phrase_search(queries, C.token_occurrences(_readable(spark, tables_dir)))
+    return S.phrase_search(queries, _readable(spark, tables_dir))
 
 
 def best_passages(spark: SparkSession, tables_dir: str, queries: DataFrame) -> DataFrame:

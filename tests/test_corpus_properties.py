@@ -197,3 +197,13 @@ def test_ranked_search_with_rare_and_common_terms(spark, odd_dir):
         assert [(q, k, p) for q, k, p, _ in got] == [(q, k, p) for q, k, p, _ in sorted(ranked)]
         for (_, _, _, a), (_, _, _, b) in zip(got, sorted(ranked)):
             assert math.isclose(a, b, rel_tol=1e-9)
+
+
+def test_phrase_search_reads_a_long_text_once_for_many_queries(spark):
+    # 400 queries begin with the commonest word; only the places of each pair may be looked at.
+    text = " ".join(f"the w{i % 400}" for i in range(20_000))
+    files = spark.createDataFrame([("a.txt", text), ("b.txt", "the the the w1 end")], "path string, content string")
+    asked = [(i, f"the w{i}") for i in range(400)] + [(400, "the the"), (401, "the  the w1 end"), (402, "end"), (403, "w1 the w2 the w3")]
+    found = S.phrase_search(spark.createDataFrame(asked, "query_id bigint, text string"), files)
+    expected = {(i, "a.txt", 50) for i in range(400)} | {(1, "b.txt", 1), (400, "b.txt", 2), (401, "b.txt", 1), (402, "b.txt", 1), (403, "a.txt", 50)}
+    assert {tuple(r) for r in found.collect()} == expected
