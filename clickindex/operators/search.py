@@ -37,13 +37,32 @@ def _scores(terms: DataFrame, weights: DataFrame) -> DataFrame:
     )
 
 
+def _best(terms: DataFrame, weights: DataFrame, top: int) -> DataFrame:
+    """``query_id, path, score`` of every file that can be among the ``top`` of a query, and few others.
+
+    A file scores at least the weight of any one term. So the ``top``-th largest weight
+    of each term is a score that ``top`` files reach, and a file that reaches it has a
+    term with at least that weight divided by the number of terms.
+    """
+    held = stored(weights.join(terms.select(F.col("term").alias("token")).distinct(), "token", "left_semi").where("tfidf > 0").select("token", "path", "tfidf"), "weights")
+    heaviest = held.withColumn("place", F.row_number().over(Window.partitionBy("token").orderBy(F.desc("tfidf")))).where(F.col("place") <= top)
+    reached = heaviest.groupBy("token").agg(F.when(F.count("*") == top, F.min("tfidf")).otherwise(0.0).alias("reached"))
+    asked = terms.select("query_id", F.col("term").alias("token")).join(reached, "token")
+    # A little less than the exact bound, since scores are rounded.
+    least = asked.groupBy("query_id").agg((F.max("reached") / F.count("*") * (1 - 1e-9)).alias("least"))
+    asked = stored(asked.select("query_id", "token").join(least, "query_id"), "bounds")
+    heavy = held.join(asked.groupBy("token").agg(F.min("least").alias("lowest")), "token").where("tfidf >= lowest").drop("lowest")
+    likely = heavy.join(asked, "token").where("tfidf >= least").select("query_id", "path").distinct()
+    parts = likely.join(asked.select("query_id", "token"), "query_id").join(held, ["path", "token"])
+    return parts.groupBy("query_id", "path").agg(_total("tfidf").alias("score")).where("score > 0")
+
+
 def ranked_search(queries: DataFrame, weights: DataFrame, top: int = TOP_FILES, prune: bool = False) -> DataFrame:
     """The ``top`` files per query by summed tf-idf of its distinct terms.
 
     ``weights`` is ``path, token, tfidf``. Only files scoring above 0 are
-    ranked; ties go to the smaller path. By default every file holding a
-    query term is scored in one join and one aggregate, and the per-query
-    limit is planned as a group limit before the shuffle.
+    ranked; ties go to the smaller path. By default only files are scored in
+    which some term weighs enough to reach the query's best ones.
 
     ``prune`` adds exact max-score pruning, which pays off on large corpora
     whose queries have a rare term: the files holding a query's rarest term
@@ -55,7 +74,7 @@ def ranked_search(queries: DataFrame, weights: DataFrame, top: int = TOP_FILES,
     """
     terms = query_terms(queries)
     if not prune:
-        return _top_by_score(_scores(terms, weights), top).select(
+        return _top_by_score(_best(stored(terms, "terms"), weights, top), top).select(
             "query_id", F.col("rank").cast("int").alias("rank"), "path", "score"
         )
     stats = weights.groupBy("token").agg(F.count(F.lit(1)).alias("n"), F.max("tfidf").alias("max_w"))

@@ -22,7 +22,7 @@ from clickindex.operators.ordering import top_rows
 from clickindex.operators.pieces import lines_of_pieces
 from clickindex.operators.segments import SEGMENT_SIZE, posting_segments
 from clickindex.operators.sketches import frequent_tokens
-from clickindex.session import checkpoint_root
+from clickindex.session import checkpoint_root, stored
 from clickindex.sources.tables import read_corpus_changes, read_corpus_files, read_table
 
 
@@ -208,7 +208,10 @@ def boolean_search(spark: SparkSession, tables_dir: str, queries: DataFrame) ->
 def ranked_search(spark: SparkSession, tables_dir: str, queries: DataFrame) -> DataFrame:
     """The ten readable files with the highest summed tf-idf of each query's terms."""
     files = _readable(spark, tables_dir)
-    return S.ranked_search(queries, C.tfidf(C.file_tokens(files), C.files_with_tokens(files)))
+    queries = stored(queries.select("query_id", "text"), "queries")
+    # Only tokens that are asked for are weighed.
+    words = C.holding(C.file_tokens(files), "token", C.query_terms(queries).select("term"))
+    return S.ranked_search(queries, C.tfidf(words, C.files_with_tokens(files)))
 
 
 def phrase_search(spark: SparkSession, tables_dir: str, queries: DataFrame) -> DataFrame:

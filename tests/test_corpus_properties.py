@@ -207,3 +207,14 @@ def test_phrase_search_reads_a_long_text_once_for_many_queries(spark):
     found = S.phrase_search(spark.createDataFrame(asked, "query_id bigint, text string"), files)
     expected = {(i, "a.txt", 50) for i in range(400)} | {(1, "b.txt", 1), (400, "b.txt", 2), (401, "b.txt", 1), (402, "b.txt", 1), (403, "a.txt", 50)}
     assert {tuple(r) for r in found.collect()} == expected
+
+
+def test_ranked_search_scores_only_files_that_can_be_among_the_best(spark):
+    weights = [(f"f{i:03d}", t, float(i if t == "a" else 200 - i)) for i in range(200) for t in ("a", "b")]
+    table = spark.createDataFrame(weights, "path string, token string, tfidf double")
+    terms = spark.createDataFrame([(1, "a"), (2, "a"), (2, "b")], "query_id bigint, term string")
+    scored = S._best(terms, table, 10)
+    assert scored.where("query_id = 1").count() == 10
+    asked = spark.createDataFrame([(1, "a"), (2, "b a")], "query_id bigint, text string")
+    found = sorted((r.query_id, r["rank"], r.path, r.score) for r in S.ranked_search(asked, table).collect())
+    assert found == [(1, i + 1, f"f{199 - i:03d}", 199.0 - i) for i in range(10)] + [(2, i + 1, f"f{i:03d}", 200.0) for i in range(10)]
