@@ -34,8 +34,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Bytes that separate tokens: space, tab, LF, CR, form feed.
 SEPARATOR_BYTES = np.array([0x20, 0x09, 0x0A, 0x0D, 0x0C], dtype=np.uint8)
-# Upper bound on text bytes scanned at once, to bound the scratch arrays.
-CHUNK_BYTES = 16 << 20
+# Upper bound on text bytes scanned at once: the scratch arrays take some 50 times as much.
+CHUNK_BYTES = 1 << 20
 
 LINE_SCHEMA = "byte_offset bigint, line_no bigint, line string"
 TOKEN_SCHEMA = "token_no bigint, byte_offset bigint, line_offset bigint, token string"

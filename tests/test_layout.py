@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import tracemalloc
 
 import pyarrow as pa
 from hypothesis import given, settings
@@ -113,3 +114,14 @@ def test_large_batches_are_chunked(monkeypatch):
     rows = run_kernel(texts, layout.split_lines, bom_col=None)
     expected = [{"k": k, "byte_offset": o, "line_no": n, "line": s} for k, t in enumerate(texts) for o, n, s in reference_lines(t)]
     assert rows == expected
+
+
+def test_scratch_memory_does_not_grow_with_the_batch():
+    batch = pa.RecordBatch.from_arrays([pa.array([str(i) for i in range(200)]), pa.array(["some words\n" * 6_000] * 200)], names=["path", "content"])
+    for kernel, more in ((layout.split_lines, (None,)), (layout.token_positions, ()), (layout.text_profile, ())):
+        tracemalloc.start()
+        for part in kernel(iter([batch]), ["path"], "content", *more):
+            del part
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert peak < 200e6, kernel.__name__
