@@ -219,6 +219,8 @@ def cluster_documents(doc_tokens: DataFrame, k: int, seed: int = 7, top_terms: i
 
     idf = F.log((n_documents + 1) / (F.col("df") + 1))
     weighted = counts.join(documents, "term").select("path", "term", (F.col("n") * idf).alias("weight")).where("weight > 0")
+    # Brought together by file before each term becomes several numbers.
+    weighted = weighted.repartition("path")
     spread = weighted.select("path", "weight", F.explode(F.array(*[F.xxhash64("term", F.lit(i)) for i in range(DIRECTIONS)])).alias("hash"))
     signed = F.when(F.col("hash") < 0, -F.col("weight")).otherwise(F.col("weight")) / math.sqrt(DIRECTIONS)
     parts = spread.groupBy("path", F.pmod("hash", F.lit(size)).cast("int").alias("at")).agg(F.sum(signed).alias("value"))
