@@ -51,6 +51,14 @@ def test_passages_equal_trying_all_runs(spark):
     asked = spark.createDataFrame([(q, "  ".join(t)) for q, t in queries.items()], "query_id long, text string")
     texts = spark.createDataFrame([(p, "\n".join(w)) for p, w in files.items()], "path string, content string")
     assert sorted(map(tuple, best_passages(asked, texts).collect())) == sorted(expected)
+    assert sorted(map(tuple, best_passages(asked, texts, at_once=7).collect())) == sorted(expected)
+
+
+def test_passages_are_found_where_files_are_read(spark):
+    asked = spark.createDataFrame([(1, "a b"), (2, "b")], "query_id long, text string")
+    found = best_passages(asked, spark.createDataFrame([("p", "\ufeffb c a\nb"), ("q", None)], "path string, content string"))
+    assert sorted(map(tuple, found.collect())) == [(1, "p", 3, 4, "a b"), (2, "p", 1, 1, "b")]
+    assert "Exchange" not in found._jdf.queryExecution().toString()
 
 
 def test_collocations_equal_plain_counts(spark):
