@@ -32,9 +32,10 @@ from pyspark import cloudpickle
 # executor does not need this package installed to run them.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Bytes that separate tokens: space, tab, LF, CR, form feed.
-SEPARATOR_BYTES = np.array([0x20, 0x09, 0x0A, 0x0D, 0x0C], dtype=np.uint8)
-# Upper bound on text bytes scanned at once: the scratch arrays take some 50 times as much.
+# For each byte whether it belongs to a token: all but space, tab, LF, CR and form feed.
+IN_TOKEN = np.ones(256, dtype=bool)
+IN_TOKEN[[0x20, 0x09, 0x0A, 0x0D, 0x0C]] = False
+# Text bytes scanned at once, unless a single line is longer: the scratch arrays take several times as much.
 CHUNK_BYTES = 1 << 20
 
 LINE_SCHEMA = "byte_offset bigint, line_no bigint, line string"
@@ -46,47 +47,36 @@ PROFILE_SCHEMA = (
 
 
 class _Layout:
-    """Terminators, lines and tokens of a run of consecutive Arrow string rows."""
+    """Terminators, lines and tokens of a run of consecutive Arrow string rows.
+
+    Only places of line ends and tokens are kept, no figures for every byte.
+    """
 
     def __init__(self, buf: np.ndarray, rs: np.ndarray, re_: np.ndarray, strip_bom: np.ndarray):
         self.buf, self.rs, self.re = buf, rs, re_
-        n, size = len(rs), len(buf)
         lengths = re_ - rs
-        self.rid = np.repeat(np.arange(n, dtype=np.int64), lengths)
-        last = np.zeros(size, dtype=bool)
-        nonempty = lengths > 0
-        last[re_[nonempty] - 1] = True
-        is_lf = buf == 0x0A
-        is_cr = buf == 0x0D
-        next_lf = np.zeros(size, dtype=bool)
-        next_lf[:-1] = is_lf[1:]
-        next_lf &= ~last
-        crlf_cr = is_cr & next_lf
-        crlf_lf = np.zeros(size, dtype=bool)
-        crlf_lf[1:] = crlf_cr[:-1]
-        lone_cr = is_cr & ~next_lf
-        lone_lf = is_lf & ~crlf_lf
-        self.crlf_cr, self.lone_cr, self.lone_lf = crlf_cr, lone_cr, lone_lf
+        self.filled = lengths > 0
+        lf, cr = np.flatnonzero(buf == 0x0A), np.flatnonzero(buf == 0x0D)
+        after_cr = lf > rs[self._row(lf)]
+        after_cr[after_cr] = buf[lf[after_cr] - 1] == 0x0D
+        before_lf = cr + 1 < re_[self._row(cr)]
+        before_lf[before_lf] = buf[cr[before_lf] + 1] == 0x0A
+        self.crlf_cr, self.lone_cr, self.lone_lf = cr[before_lf], cr[~before_lf], lf[~after_cr]
 
         # A BOM at the start of a row, honoured only where asked.
-        has_bom = np.zeros(n, dtype=bool)
-        long_enough = lengths >= 3
-        idx = rs[long_enough]
-        has_bom[long_enough] = (buf[idx] == 0xEF) & (buf[idx + 1] == 0xBB) & (buf[idx + 2] == 0xBF)
+        has_bom = lengths >= 3
+        idx = rs[has_bom]
+        has_bom[has_bom] = (buf[idx] == 0xEF) & (buf[idx + 1] == 0xBB) & (buf[idx + 2] == 0xBF)
         self.has_bom = has_bom
         self.bom_skip = has_bom & strip_bom
 
         # Lines.
-        term_end = np.flatnonzero(is_lf | lone_cr)
-        term_start = np.flatnonzero(crlf_cr | lone_lf | lone_cr)
-        follows = term_end[~last[term_end]] + 1
-        line_start = np.sort(np.concatenate([rs[nonempty], follows]))
-        line_row = self.rid[line_start] if len(line_start) else np.empty(0, dtype=np.int64)
-        nxt = np.full(len(line_start), size, dtype=np.int64)
-        if len(term_start):
-            pos = np.searchsorted(term_start, line_start)
-            found = pos < len(term_start)
-            nxt[found] = term_start[pos[found]]
+        term_end = np.sort(np.concatenate([lf, self.lone_cr]))
+        term_start = np.sort(np.concatenate([self.crlf_cr, self.lone_lf, self.lone_cr]))
+        follows = term_end[term_end + 1 < re_[self._row(term_end)]] + 1
+        line_start = np.sort(np.concatenate([rs[self.filled], follows]))
+        line_row = self._row(line_start)
+        nxt = np.append(term_start, len(buf))[np.searchsorted(term_start, line_start)]
         text_end = np.minimum(nxt, re_[line_row])
         text_start = line_start.copy()
         first_line = line_start == rs[line_row]
@@ -97,34 +87,32 @@ class _Layout:
         line_start, line_row, text_start, text_end = line_start[held], line_row[held], text_start[held], text_end[held]
         self.line_start, self.line_row, self.text_start, self.text_end = line_start, line_row, text_start, text_end
 
-        # Tokens.
-        sep = np.isin(buf, SEPARATOR_BYTES)
-        bom_rows = np.flatnonzero(self.bom_skip)
+    def _row(self, places: np.ndarray) -> np.ndarray:
+        """The rows that hold these bytes."""
+        return np.searchsorted(self.re, places, side="right")
+
+    def _token_bounds(self) -> tuple[np.ndarray, np.ndarray]:
+        word = IN_TOKEN[self.buf]
         for k in range(3):
-            sep[rs[bom_rows] + k] = True
-        row_start = np.zeros(size, dtype=bool)
-        row_start[rs[nonempty]] = True
-        prev_sep = np.ones(size, dtype=bool)
-        prev_sep[1:] = sep[:-1]
-        prev_sep |= row_start
-        next_sep = np.ones(size, dtype=bool)
-        next_sep[:-1] = sep[1:]
-        next_sep |= last
-        self.tok_start = np.flatnonzero(~sep & prev_sep)
-        self.tok_end = np.flatnonzero(~sep & next_sep) + 1
-        self.tok_row = self.rid[self.tok_start] if len(self.tok_start) else np.empty(0, dtype=np.int64)
+            word[self.rs[self.bom_skip] + k] = False
+        firsts, lasts = self.rs[self.filled], self.re[self.filled] - 1
+        edge = word.copy()
+        edge[1:] &= ~word[:-1]
+        edge[firsts] = word[firsts]
+        starts = np.flatnonzero(edge)
+        edge = word.copy()
+        edge[:-1] &= ~word[1:]
+        edge[lasts] = word[lasts]
+        return starts, np.flatnonzero(edge) + 1
 
     def _strings(self, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
         """Arrow strings for byte ranges that are ordered and do not overlap."""
-        size = len(self.buf)
-        mark = np.zeros(size + 1, dtype=np.int64)
-        np.add.at(mark, starts, 1)
-        np.add.at(mark, ends, -1)
-        kept = np.cumsum(mark[:size]) > 0
-        before = np.concatenate([[0], np.cumsum(kept, dtype=np.int64)])
-        offsets = np.concatenate([before[starts], before[ends[-1:]]]) if len(starts) else np.zeros(1, dtype=np.int64)
-        data = self.buf[kept]
-        return pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data.tobytes())).cast(pa.string())
+        # The ranges and the gaps between them are one string array over the text, of which every other string is taken.
+        bounds = np.column_stack([starts, ends]).astype(np.int64).ravel()
+        if not len(bounds):
+            return pa.array([], pa.string())
+        both = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(self.buf))
+        return both.take(pa.array(np.arange(0, len(bounds), 2))).cast(pa.string())
 
     @staticmethod
     def _rank_in_row(rows: np.ndarray, n: int) -> np.ndarray:
@@ -142,14 +130,16 @@ class _Layout:
 
     def tokens(self):
         n = len(self.rs)
-        line_idx = np.searchsorted(self.line_start, self.tok_start, side="right") - 1
-        row_base = self.rs[self.tok_row]
+        starts, ends = self._token_bounds()
+        rows = self._row(starts)
+        line_idx = np.searchsorted(self.line_start, starts, side="right") - 1
+        row_base = self.rs[rows]
         return (
-            self.tok_row,
-            self._rank_in_row(self.tok_row, n),
-            self.tok_start - row_base,
+            rows,
+            self._rank_in_row(rows, n),
+            starts - row_base,
             self.line_start[line_idx] - row_base if len(line_idx) else np.empty(0, dtype=np.int64),
-            self._strings(self.tok_start, self.tok_end),
+            self._strings(starts, ends),
         )
 
     def profile(self) -> dict[str, np.ndarray]:
@@ -159,21 +149,45 @@ class _Layout:
             return np.bincount(rows, minlength=n).astype(np.int64)
 
         blank = self.text_start == self.text_end
+        non_ascii = np.zeros(n, dtype=bool)
+        if self.filled.any():
+            non_ascii[self.filled] = np.maximum.reduceat(self.buf, self.rs[self.filled]) >= 0x80
         return {
             "bytes": (self.re - self.rs).astype(np.int64),
             "lines": per_row(self.line_row),
             "blank_lines": per_row(self.line_row[blank]),
-            "tokens": per_row(self.tok_row),
-            "crlf": per_row(self.rid[self.crlf_cr]),
-            "lone_cr": per_row(self.rid[self.lone_cr]),
-            "lone_lf": per_row(self.rid[self.lone_lf]),
+            "tokens": per_row(self._row(self._token_bounds()[0])),
+            "crlf": per_row(self._row(self.crlf_cr)),
+            "lone_cr": per_row(self._row(self.lone_cr)),
+            "lone_lf": per_row(self._row(self.lone_lf)),
             "has_bom": self.has_bom,
-            "non_ascii": per_row(self.rid[self.buf >= 0x80]) > 0,
+            "non_ascii": non_ascii,
         }
 
 
-def _chunks(batch: pa.RecordBatch, text_col: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
-    """Slices of a batch holding at most about CHUNK_BYTES of text each."""
+def _cuts(text: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Cut a long text after line ends into pieces of about CHUNK_BYTES, or one longer line."""
+    lo = 0
+    while lo < len(text):
+        hi = lo
+        while hi < len(text):
+            window = text[hi : hi + CHUNK_BYTES]
+            ends = np.flatnonzero((window == 0x0A) | (window == 0x0D))
+            if len(ends):
+                hi += int(ends[-1]) + 1
+                if text[hi - 1] == 0x0D and hi < len(text) and text[hi] == 0x0A:
+                    hi += 1
+                break
+            hi += len(window)
+        yield lo, hi
+        lo = hi
+
+
+def _layouts(batch: pa.RecordBatch, text_col: str, bom_col: str | None = None) -> Iterator[tuple[pa.RecordBatch, _Layout, int]]:
+    """Layouts of about CHUNK_BYTES of text each, with their rows of the batch and where they start in their row.
+
+    A layout holds whole rows and starts at 0, unless a row is longer: its pieces follow each other.
+    """
     text = pc.fill_null(batch.column(text_col), "").cast(pa.large_string())
     offsets = np.frombuffer(text.buffers()[1], dtype=np.int64)[text.offset : text.offset + len(text) + 1]
     data_buf = text.buffers()[2]
@@ -183,8 +197,14 @@ def _chunks(batch: pa.RecordBatch, text_col: str) -> Iterator[tuple[pa.RecordBat
     while lo < n:
         hi = int(np.searchsorted(offsets, offsets[lo] + CHUNK_BYTES, side="right")) - 1
         hi = min(max(hi, lo + 1), n)
-        base = offsets[lo]
-        yield batch.slice(lo, hi - lo), data[base : offsets[hi]], offsets[lo:hi] - base, offsets[lo + 1 : hi + 1] - base
+        part, base = batch.slice(lo, hi - lo), offsets[lo]
+        buf = data[base : offsets[hi]]
+        if len(buf) > CHUNK_BYTES:
+            for start, end in _cuts(buf):
+                marked = _bom_flags(part, bom_col) if start == 0 else np.zeros(1, dtype=bool)
+                yield part, _Layout(buf[start:end], np.array([0]), np.array([end - start]), marked), start
+        else:
+            yield part, _Layout(buf, offsets[lo:hi] - base, offsets[lo + 1 : hi + 1] - base, _bom_flags(part, bom_col)), 0
         lo = hi
 
 
@@ -197,15 +217,17 @@ def _bom_flags(part: pa.RecordBatch, flag_col: str | None) -> np.ndarray:
 def split_lines(batches: Iterator[pa.RecordBatch], keys: list[str], text_col: str, bom_col: str | None) -> Iterator[pa.RecordBatch]:
     """One output row per line: the key columns, byte_offset, line_no, line."""
     for batch in batches:
-        for part, buf, rs, re_ in _chunks(batch, text_col):
-            lay = _Layout(buf, rs, re_, _bom_flags(part, bom_col))
+        earlier = 0
+        for part, lay, start in _layouts(batch, text_col, bom_col):
             rows, offs, numbers, text = lay.lines()
+            earlier = earlier if start else 0
             take = pa.array(rows, type=pa.int64())
             cols = [part.column(k).take(take) for k in keys]
             yield pa.RecordBatch.from_arrays(
-                cols + [pa.array(offs, pa.int64()), pa.array(numbers, pa.int64()), text],
+                cols + [pa.array(offs + start, pa.int64()), pa.array(numbers + earlier, pa.int64()), text],
                 names=keys + ["byte_offset", "line_no", "line"],
             )
+            earlier += len(rows)
 
 
 def running_offsets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -233,25 +255,31 @@ def running_offsets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def token_positions(batches: Iterator[pa.RecordBatch], keys: list[str], text_col: str) -> Iterator[pa.RecordBatch]:
     """One output row per token: keys, token_no, byte_offset, line_offset, token."""
     for batch in batches:
-        for part, buf, rs, re_ in _chunks(batch, text_col):
-            lay = _Layout(buf, rs, re_, np.ones(part.num_rows, dtype=bool))
+        earlier = 0
+        for part, lay, start in _layouts(batch, text_col):
             rows, numbers, offs, line_offs, text = lay.tokens()
+            earlier = earlier if start else 0
             take = pa.array(rows, type=pa.int64())
             cols = [part.column(k).take(take) for k in keys]
-            yield pa.RecordBatch.from_arrays(
-                cols + [pa.array(numbers, pa.int64()), pa.array(offs, pa.int64()), pa.array(line_offs, pa.int64()), text],
-                names=keys + ["token_no", "byte_offset", "line_offset", "token"],
-            )
+            places = [pa.array(c, pa.int64()) for c in (numbers + earlier, offs + start, line_offs + start)]
+            yield pa.RecordBatch.from_arrays(cols + places + [text], names=keys + ["token_no", "byte_offset", "line_offset", "token"])
+            earlier += len(rows)
 
 
 def text_profile(batches: Iterator[pa.RecordBatch], keys: list[str], text_col: str) -> Iterator[pa.RecordBatch]:
     """One output row per input row: keys and the counts of PROFILE_SCHEMA."""
     for batch in batches:
-        for part, buf, rs, re_ in _chunks(batch, text_col):
-            lay = _Layout(buf, rs, re_, np.ones(part.num_rows, dtype=bool))
+        held = None
+        for part, lay, start in _layouts(batch, text_col):
             prof = lay.profile()
-            cols = [part.column(k) for k in keys]
-            names = list(prof)
-            yield pa.RecordBatch.from_arrays(
-                cols + [pa.array(prof[k]) for k in names], names=keys + names
-            )
+            if start:  # a further piece of the row before: counts add up, and only its start can be a mark
+                prof = {k: held[1][k] if k == "has_bom" else held[1][k] + v for k, v in prof.items()}
+            elif held:
+                yield _profile_rows(*held, keys)
+            held = part, prof
+        if held:
+            yield _profile_rows(*held, keys)
+
+
+def _profile_rows(part: pa.RecordBatch, prof: dict[str, np.ndarray], keys: list[str]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([part.column(k) for k in keys] + [pa.array(v) for v in prof.values()], names=keys + list(prof))

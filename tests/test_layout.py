@@ -6,6 +6,7 @@ import re
 import tracemalloc
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -125,3 +126,25 @@ def test_scratch_memory_does_not_grow_with_the_batch():
         peak = tracemalloc.get_traced_memory()[1]
         tracemalloc.stop()
         assert peak < 200e6, kernel.__name__
+
+
+def test_scratch_memory_does_not_grow_with_a_text():
+    text = "some words\n" * 1_000_000
+    batch = pa.RecordBatch.from_arrays([pa.array(["p"]), pa.array([text])], names=["path", "content"])
+    for kernel, more, counted in ((layout.split_lines, (None,), "line_no"), (layout.token_positions, (), "token_no"), (layout.text_profile, (), "tokens")):
+        tracemalloc.start()
+        for part in kernel(iter([batch]), ["path"], "content", *more):
+            last = part.column(counted)[-1].as_py()
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert peak < 60e6 and last == (1_000_000 if counted == "line_no" else 2_000_000), kernel.__name__
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(TEXT, min_size=1, max_size=6), st.integers(1, 9))
+def test_long_texts_are_cut_without_a_trace(texts, size):
+    kernels = ((layout.split_lines, {"bom_col": None}), (layout.token_positions, {}), (layout.text_profile, {}))
+    whole = [run_kernel(texts, kernel, **more) for kernel, more in kernels]
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(layout, "CHUNK_BYTES", size)
+        assert [run_kernel(texts, kernel, **more) for kernel, more in kernels] == whole
