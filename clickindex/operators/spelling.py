@@ -7,7 +7,7 @@ form can be a suggestion, so an aggregate finds it and no pairs are listed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -24,25 +24,24 @@ def spelling_suggestions(counts: DataFrame) -> DataFrame:
     common neighbours the first in byte order is suggested. The work for a word grows
     with the square of its length.
     """
-    offer = F.struct((-F.col("occurrences")).alias("order"), F.col("token").alias("word")).alias("offer")
     token = F.col("token")
+    offer = F.struct((-F.col("occurrences")).alias("order"), token.alias("word")).alias("own")
 
     def forms(place: Column) -> Column:
         before, after = F.left(token, place - 1), F.substr(token, place + 1)
         return F.struct(_key(F.concat(before, F.lit("\t"), after)).alias("blanked"), _key(F.concat(before, after)).alias("shorter"))
 
-    rows = counts.where(F.length("token") > 1).select(
-        "token", "occurrences", F.inline(F.transform(F.sequence(F.lit(1), F.length("token")), forms))
-    )
-    words = counts.select("token", _key(token).alias("shorter"), offer)
-    replaced = rows.groupBy("blanked").agg(F.min(offer).alias("offer"))
-    longer = rows.groupBy("shorter").agg(F.min(offer).alias("offer"))
-    offers = (
-        rows.join(replaced, "blanked").select("token", "offer")
-        .unionByName(rows.join(words.drop("token"), "shorter").select("token", "offer"))
-        .unionByName(words.drop("offer").join(longer, "shorter").select("token", "offer"))
-    )
-    best = offers.groupBy("token").agg(F.min("offer").alias("offer"))
-    return counts.join(best, "token").where(-F.col("offer.order") > F.col("occurrences")).select(
-        "token", "occurrences", F.col("offer.word").alias("suggestion"), (-F.col("offer.order")).alias("suggestion_occurrences")
+    rows = counts.where(F.length("token") > 1).select(offer, F.inline(F.transform(F.sequence(F.lit(1), F.length("token")), forms)))
+    alike = Window.partitionBy("form")
+    # Words are dealt by their forms once, and each meets the commonest word of its form there.
+    blanked = rows.select(F.col("blanked").alias("form"), "own").repartition("form")
+    replaced = blanked.select("own", F.min("own").over(alike).alias("offer"))
+    longer = rows.select(F.col("shorter").alias("form"), "own", F.lit(True).alias("cut"))
+    resized = longer.unionByName(counts.select(_key(token).alias("form"), offer, F.lit(False).alias("cut"))).repartition("form")
+    whole, cut = (F.min(F.when(F.col("cut") == is_cut, F.col("own"))).over(alike) for is_cut in (False, True))
+    resized = resized.select("own", F.when(F.col("cut"), whole).otherwise(cut).alias("offer"))
+    commoner = replaced.unionByName(resized).where("offer.order < own.order")
+    return commoner.groupBy("own").agg(F.min("offer").alias("offer")).select(
+        F.col("own.word").alias("token"), (-F.col("own.order")).alias("occurrences"),
+        F.col("offer.word").alias("suggestion"), (-F.col("offer.order")).alias("suggestion_occurrences"),
     )
