@@ -23,9 +23,8 @@ from pyspark.sql import functions as F
 
 from clickindex.llm.row_numbers import number_rows
 from clickindex.llm.set_links import POSTING_TYPE, link_sets, parity_bitmap, postings, shared_groups, shared_postings
-from clickindex.llm.storage import send_little_text
 from clickindex.llm.words import mix, small_batches
-from clickindex.session import fresh_work_dir
+from clickindex.session import fresh_work_dir, send_little_text
 from clickindex.sources.tables import read_table
 
 #: Characters of a shingle.

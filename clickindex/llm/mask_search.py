@@ -26,9 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from clickindex.llm.storage import send_little_text
 from clickindex.llm.words import text_slices, word_hashes
-from clickindex.session import fresh_work_dir
+from clickindex.session import fresh_work_dir, send_little_text
 from clickindex.sources.tables import read_table
 
 BEST = 10

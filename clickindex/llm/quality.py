@@ -12,9 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickindex.llm.decision_list import Rule, learn_rules, rejected_by
-from clickindex.llm.storage import send_little_text
 from clickindex.llm.text_stats import STATS, text_stats
-from clickindex.session import fresh_work_dir
+from clickindex.session import fresh_work_dir, send_little_text
 from clickindex.sources.tables import read_table
 
 MIN_WORDS = 50

@@ -26,10 +26,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickindex.llm.storage import free_shuffles, send_little_text
+from clickindex.llm.storage import free_shuffles
 from clickindex.llm.suffix_array import shared_prefixes, suffix_array
 from clickindex.llm.words import mix, text_bytes, text_slices
-from clickindex.session import fresh_work_dir
+from clickindex.session import fresh_work_dir, send_little_text
 from clickindex.sources.tables import read_table
 
 LENGTH = 50

@@ -35,18 +35,6 @@ def read_range(path: str, start: int, size: int) -> bytes:
         return file.read_at(size, start)
 
 
-def send_little_text(spark: SparkSession, most: int = 8 << 20) -> None:
-    """Have Spark send at most ``most`` bytes to Python at once, for the rest of the session.
-
-    Its own limit fits narrow rows: with long texts each task would hold many
-    times 64 MB on both sides. A smaller limit that is already set stays.
-    """
-    name = "spark.sql.execution.arrow.maxBytesPerBatch"
-    now = spark.conf.get(name).lower()
-    if not now.removesuffix("b").isdigit() or int(now.removesuffix("b")) > most:
-        spark.conf.set(name, most)
-
-
 def free_shuffles(spark: SparkSession) -> None:
     """Have Spark delete the shuffle files of finished steps.
 

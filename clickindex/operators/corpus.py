@@ -13,6 +13,7 @@ counts only at the end.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from clickindex.functions.text import TOKEN_PATTERN, base_name, is_readable_path, strip_bom, tokens
 from clickindex.operators import layout
+from clickindex.session import send_little_text
 from clickindex.sources.tables import spread
 
 
@@ -28,6 +30,16 @@ def readable_files(files: DataFrame) -> DataFrame:
     return files.where(is_readable_path("path"))
 
 
+#: Bytes of text that a scan is handed at once, unless one text is longer.
+SCAN_BYTES = 4 << 20
+
+
+def _scan(files: DataFrame, scan: Callable, schema: str) -> DataFrame:
+    """Run a scan of ``layout`` over texts, of which each task holds few at a time."""
+    send_little_text(files.sparkSession, SCAN_BYTES)
+    return files.mapInArrow(scan, schema)
+
+
 def _key_fields(df: DataFrame, keys: list[str]) -> str:
     return ", ".join(f"`{k}` {df.schema[k].dataType.simpleString()}" for k in keys)
 
@@ -43,7 +55,7 @@ def file_lines(files: DataFrame, keys: list[str] | None = None, text: str = "con
     src = files.select(*cols)
     schema = f"{_key_fields(src, keys)}, {layout.LINE_SCHEMA}"
     fn = partial(layout.split_lines, keys=keys, text_col=text, bom_col=bom)
-    return src.mapInArrow(fn, schema)
+    return _scan(src, fn, schema)
 
 
 def running_offsets(rows: DataFrame) -> DataFrame:
@@ -57,7 +69,7 @@ def token_positions(files: DataFrame, keys: list[str] | None = None, text: str =
     src = files.select(*keys, text)
     schema = f"{_key_fields(src, keys)}, {layout.TOKEN_SCHEMA}"
     fn = partial(layout.token_positions, keys=keys, text_col=text)
-    return src.mapInArrow(fn, schema)
+    return _scan(src, fn, schema)
 
 
 def file_profiles(files: DataFrame, keys: list[str] | None = None, text: str = "content") -> DataFrame:
@@ -66,7 +78,7 @@ def file_profiles(files: DataFrame, keys: list[str] | None = None, text: str = "
     src = files.select(*keys, text)
     schema = f"{_key_fields(src, keys)}, {layout.PROFILE_SCHEMA}"
     fn = partial(layout.text_profile, keys=keys, text_col=text)
-    return src.mapInArrow(fn, schema)
+    return _scan(src, fn, schema)
 
 
 def token_occurrences(files: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import re
 
 import pytest
 
+from clickindex.operators import corpus as C
 from clickindex.operators.pieces import lines_of_pieces
 from clickindex.sources.textfiles import read_corpus, read_lines, read_lines_with_offset
 
@@ -81,3 +82,17 @@ def test_relative_paths_read_the_same_files(spark, scratch):
     for path in (folder, relative, os.path.join(folder, "one")):
         assert read_lines(spark, path).count() == 1
         assert [r.file_name for r in read_corpus(spark, path).collect()] == ["one"]
+
+
+@pytest.mark.parametrize("scan", [C.file_lines, C.token_positions, C.file_profiles])
+def test_scans_are_handed_little_text_at_once(spark, scan):
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "64MB")
+    try:
+        files = spark.range(0, 40, 1, 1).selectExpr("string(id) as path", "repeat('made up ', 65536) as content")
+        assert scan(files).select("path").distinct().count() == 40
+        sizes = files.mapInArrow(lambda batches: (type(b).from_pydict({"n": [b.nbytes]}) for b in batches), "n bigint")
+        assert sizes.agg({"n": "max"}).first()[0] < 2 * C.SCAN_BYTES
+    finally:
+        spark.conf.set(name, before)
