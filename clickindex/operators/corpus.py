@@ -100,6 +100,20 @@ def posting_counts(tokens_df: DataFrame, doc: str = "file_name") -> DataFrame:
     return tokens_df.groupBy("token", doc).agg(F.count(F.lit(1)).alias("occurrences"))
 
 
+def file_posting_counts(files: DataFrame) -> DataFrame:
+    """Occurrences per (token, base name) of ``path, content``, counted text by text.
+
+    A task that summed all its tokens in one table would need more memory the
+    more text it reads. Here it holds the tokens of a few texts; sums over files
+    that share a base name follow the shuffle.
+    """
+    src = files.select(base_name("path").alias("file_name"), "content")
+    fn = partial(layout.token_counts, keys=["file_name"], text_col="content")
+    counted = _scan(src, fn, "file_name string, token string, occurrences bigint")
+    # Dealt out before the sum, so that no table is built on the reading side.
+    return counted.repartition("token", "file_name").groupBy("token", "file_name").agg(F.sum("occurrences").alias("occurrences"))
+
+
 def posting_lists(counts: DataFrame, doc: str = "file_name") -> DataFrame:
     """``token, postings, postings_text`` from per-(token, document) counts.
 
@@ -117,7 +131,7 @@ def posting_lists(counts: DataFrame, doc: str = "file_name") -> DataFrame:
 
 def inverted_index(files: DataFrame) -> DataFrame:
     """token -> base name of every file occurrence, from readable files."""
-    return posting_lists(posting_counts(file_tokens(spread(readable_files(files)))))
+    return posting_lists(file_posting_counts(spread(readable_files(files))))
 
 
 def token_counts(tokens_df: DataFrame) -> DataFrame:

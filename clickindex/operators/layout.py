@@ -142,6 +142,13 @@ class _Layout:
             self._strings(starts, ends),
         )
 
+    def token_counts(self):
+        starts, ends = self._token_bounds()
+        words = self._strings(starts, ends).dictionary_encode()
+        size = max(len(words.dictionary), 1)
+        pairs, counts = np.unique(self._row(starts) * size + words.indices.to_numpy(), return_counts=True)
+        return pairs // size, words.dictionary.take(pa.array(pairs % size)), counts
+
     def profile(self) -> dict[str, np.ndarray]:
         n = len(self.rs)
 
@@ -266,6 +273,15 @@ def token_positions(batches: Iterator[pa.RecordBatch], keys: list[str], text_col
             earlier += len(rows)
 
 
+def token_counts(batches: Iterator[pa.RecordBatch], keys: list[str], text_col: str) -> Iterator[pa.RecordBatch]:
+    """One output row per distinct token of a text: keys, token, occurrences. A long text gives such rows for each of its pieces."""
+    for batch in batches:
+        for part, lay, _ in _layouts(batch, text_col):
+            rows, text, counts = lay.token_counts()
+            cols = [part.column(k).take(pa.array(rows, pa.int64())) for k in keys]
+            yield pa.RecordBatch.from_arrays(cols + [text, pa.array(counts, pa.int64())], names=keys + ["token", "occurrences"])
+
+
 def text_profile(batches: Iterator[pa.RecordBatch], keys: list[str], text_col: str) -> Iterator[pa.RecordBatch]:
     """One output row per input row: keys and the counts of PROFILE_SCHEMA."""
     for batch in batches:

@@ -44,7 +44,7 @@ def inverted_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def posting_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Occurrences of each token per base file name: the index in counted form."""
-    return C.posting_counts(_tokens(spark, tables_dir))
+    return C.file_posting_counts(_readable(spark, tables_dir))
 
 
 def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -183,7 +183,7 @@ def corpus_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def index_segments(spark: SparkSession, tables_dir: str, segment_size: int = SEGMENT_SIZE) -> DataFrame:
     """The inverted index with each token's postings in numbered segments of limited length."""
-    return posting_segments(C.posting_counts(_tokens(spark, tables_dir)), segment_size)
+    return posting_segments(C.file_posting_counts(_readable(spark, tables_dir)), segment_size)
 
 
 def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import tracemalloc
+from collections import Counter
 
 import pyarrow as pa
 import pytest
@@ -104,6 +105,17 @@ def test_profile_matches_reference(texts):
         assert row["non_ascii"] == any(ch > 0x7F for ch in data)
 
 
+@settings(max_examples=200, deadline=None)
+@given(st.lists(TEXT, min_size=1, max_size=6), st.integers(1, 40))
+def test_token_counts_match_reference(texts, size):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(layout, "CHUNK_BYTES", size)
+        got = Counter()
+        for row in run_kernel(texts, layout.token_counts):
+            got[row["k"], row["token"]] += row["occurrences"]
+    assert got == Counter((k, token) for k, t in enumerate(texts) for _, _, _, token in reference_tokens(t))
+
+
 def test_cr_lf_across_rows_is_not_one_terminator():
     rows = run_kernel(["a\r", "\nb"], layout.split_lines, bom_col=None)
     assert [(r["k"], r["byte_offset"], r["line"]) for r in rows] == [(0, 0, "a"), (1, 0, ""), (1, 1, "b")]

@@ -12,6 +12,7 @@ import pytest
 from clickindex.operators.adevents import click_rate_changes, parse_ad_events, placement_counts, attribute_clicks
 from clickindex.operators.changes import change_log
 from clickindex.operators.passages import best_passages, collocations
+from clickindex.operators import segments
 from clickindex.operators.segments import posting_segments
 from clickindex.operators.sites import caseless, same_sites
 from clickindex.plans import ad_reports, corpus_reports
@@ -37,6 +38,14 @@ def test_segments_of_a_token_that_spans_partitions(spark):
         posting_segments(counts, 0)
 
 
+def test_more_counts_give_more_tasks_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(segments, "ROWS_PER_TASK", 50)
+    counts = spark.range(3000).selectExpr("cast(id % 700 as string) AS token", "cast(id as string) AS file_name", "1L AS occurrences")
+    found = posting_segments(counts, 2)
+    assert found.rdd.getNumPartitions() == 60
+    assert found.selectExpr("sum(size(postings))").first()[0] == 3000
+
+
 def test_passages_equal_trying_all_runs(spark):
     rng = random.Random(1)
     files = {f"{i}": rng.choices("abcdefg", [9, 5, 3, 2, 1, 1, 1], k=rng.randint(0, 40)) for i in range(40)}
