@@ -20,6 +20,8 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 #: About how many labelled documents the rules are learned from; if there are more, a hash of their ids picks them.
 MAX_LABELLED = 50_000
+#: Bytes of text that are measured together, unless one text is longer.
+SENT_BYTES = 2 << 20
 
 FEATURES = (
     "word_length", "symbols", "repeated_lines", "repeated_words", "distinct_words",
@@ -75,7 +77,7 @@ def learn_quality_rules(stats: DataFrame, votes: DataFrame) -> list[Rule]:
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Statistics and verdict of every document; ``rule`` names the learned rule that rejects it, 0 if none."""
-    send_little_text(spark)
+    send_little_text(spark, SENT_BYTES)
     folder = fresh_work_dir(spark, "text-stats")
     docs = read_table(spark, tables_dir, "documents")
     docs.select("doc_id", text_stats("text").alias("stats")).write.parquet(folder)
@@ -98,7 +100,7 @@ def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     The rules are learned from the labelled ones among ``docs``. Null texts
     count as empty and are rejected.
     """
-    send_little_text(docs.sparkSession)
+    send_little_text(docs.sparkSession, SENT_BYTES)
     votes = pick_labelled(labels)
     labelled = docs.select("doc_id", "text").join(F.broadcast(votes), "doc_id", "left_semi")
     folder = fresh_work_dir(docs.sparkSession, "labelled-stats")

@@ -15,9 +15,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: Text bytes hashed in one vector pass, which bounds scratch memory to some 20 times this.
-PIECE_BYTES = 1 << 21
+PIECE_BYTES = 1 << 19
 #: Text bytes of the rows that are worked on together, unless a single text is longer.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True

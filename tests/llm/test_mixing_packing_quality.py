@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,6 +14,17 @@ from clickindex.llm.decision_list import covers, learn_rules
 from clickindex.llm.mixing import deal_to_shards, mix_sources, plan_mixture, share_targets
 from clickindex.llm.packing import best_boundaries, pack_by_length
 from clickindex.llm.quality import keep_good_documents
+from clickindex.llm.text_stats import batch_stats
+from clickindex.llm.words import text_slices
+
+
+def test_measuring_many_texts_takes_little_memory():
+    texts = pa.array([" ".join(str(i * k) for i in range(2000)) for k in range(1, 600)])
+    tracemalloc.start()
+    counts = [batch_stats(texts.slice(at, to - at)).field("n_words") for at, to in text_slices(texts)]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 30e6 and pa.concat_arrays(counts).to_pylist() == [2000] * 599
 
 
 def test_targets_are_shared_again_when_a_source_is_full():
