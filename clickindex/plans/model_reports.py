@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from clickindex.operators import adevents as ae
 from clickindex.operators import corpus as C
 from clickindex.operators.effects import COMMON, RIGHT, fit_crossed_effects
 from clickindex.operators.models import click_model_pipeline, cluster_documents, fit_beta_binomial
-from clickindex.session import checkpoint_root
+from clickindex.session import checkpoint_root, fresh_work_dir
 from clickindex.sources.tables import read_ad_logs, read_corpus_files
 
 _EVENT_KEYS = ["log", "seq", "impression_id", "referrer", "ad_id", "is_impression", "parse_status"]
@@ -87,8 +88,10 @@ def click_model(spark: SparkSession, tables_dir: str, train_share: int = 8) -> D
     )
     checkpoint_root(spark)
     features = features.checkpoint(eager=True)
-    model = click_model_pipeline().fit(features.where(~F.col("held_out")))
-    scored = model.transform(features)
+    # A freshly fitted model holds on to its session, which can't always be sent to tasks; a stored one doesn't.
+    folder = fresh_work_dir(spark, "click-model")
+    click_model_pipeline().fit(features.where(~F.col("held_out"))).save(folder)
+    scored = PipelineModel.load(folder).transform(features)
     return scored.select(
         "impression_id", "referrer", "ad_id", "hour", "clicked", "held_out",
         F.element_at(vector_to_array(F.col("probability")), 2).alias("probability"),

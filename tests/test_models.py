@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from clickindex.operators.models import cluster_documents, digamma, fit_beta_binomial, lgamma, trigamma
@@ -75,6 +76,12 @@ def test_no_finite_maximum_for_binomial_like_data(spark):
     assert fit_beta_binomial(hist) is None
 
 
+def test_click_model_works_after_a_query_was_observed(spark, tiny_dir):
+    session = spark.newSession()
+    session.range(3).observe(Observation(), F.count(F.lit(1)).alias("n")).collect()
+    assert M.click_model(session, tiny_dir).where("probability between 0 and 1").count() > 0
+
+
 def test_click_model_beats_the_base_rate_on_held_out_ids(spark):
     # Made-up impressions: one referrer is clicked far more often than the other.
     rows = []
